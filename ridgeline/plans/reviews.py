@@ -189,3 +189,16 @@ def reviews_dedup_merge(spark: SparkSession, root: str) -> DataFrame:
     merge_new_reviews(spark, clean, target)
     merge_new_reviews(spark, clean, target)
     return spark.read.schema(MERGED_SCHEMA).parquet(target)
+
+
+def read_review_files(spark: SparkSession, root: str, pairs=None) -> DataFrame:
+    """Raw review TSV files under ``root`` (laid out ``category/YYYY/*``) as text, with
+    ``source_file``; only the chosen (category, year) folders when ``pairs`` is given.
+    Fails on a missing folder."""
+    from ridgeline.sources.files import csv_scan_multi, reviews_scan_partitions, with_relative_path
+    from ridgeline.schemas import REVIEW_RAW_COLUMNS
+
+    if pairs is not None:
+        return reviews_scan_partitions(spark, root, pairs).select(*REVIEW_RAW_COLUMNS, "source_file")
+    raw = csv_scan_multi(spark, f"{root.rstrip('/')}/*/*", sep="\t", glob="*.tsv", multiline=True)
+    return with_relative_path(raw, root).select(*REVIEW_RAW_COLUMNS, "source_file")

@@ -29,11 +29,13 @@ from ridgeline.operators.cleaning import (
     trips_typed,
 )
 from ridgeline.operators.enrich import enrich_zones
+from ridgeline.operators.inference import infer_types, strict_trips, typed_by
 from ridgeline.operators.kpis import trips_daily, trips_monthly, with_year_month
 from ridgeline.operators.quantiles import approx_quantiles, exact_quantiles
 from ridgeline.schemas import TRIP_RAW_COLUMNS, TRIPS_DAILY
 from ridgeline.session import fresh_path
 from ridgeline.sinks.files import write_partitioned, write_single
+from ridgeline.sources.files import csv_scan_multi, with_relative_path
 from ridgeline.sources.tables import read_table
 
 DAILY_COLUMNS = ["day", "trips", "avg_distance", "revenue", "y", "m"]
@@ -375,3 +377,142 @@ SILVER_SCHEMA = (
     "pickup_borough string, pickup_zone string, dropoff_borough string, dropoff_zone string, "
     "y string, m string"
 )
+
+
+# --- the job over raw CSV files ------------------------------------------------------
+
+
+def read_trip_files(spark: SparkSession, paths, root: str | None = None) -> DataFrame:
+    """Raw trip CSV files of the given folders as text, with ``source_file``.
+
+    Fails on a missing folder and on files whose header disagrees with the first file.
+    ``source_file`` is the file path relative to ``root`` (the full path without it).
+    """
+    raw = csv_scan_multi(spark, paths)
+    if root is not None:
+        raw = with_relative_path(raw, root)
+    else:
+        raw = raw.withColumn("source_file", F.col("_metadata.file_path"))
+    return raw.select(*TRIP_RAW_COLUMNS, "source_file")
+
+
+def trips_etl_files(spark: SparkSession, paths, out: str, root: str | None = None) -> EtlCounts:
+    """The trip job over raw CSV folders: one scan, daily KPI Parquet by ``y`` and ``m``."""
+    return trips_etl(read_trip_files(spark, paths, root), out)
+
+
+# --- strict (SQL-variant) reading ----------------------------------------------------
+
+
+def strict_trip_read(raw: DataFrame) -> tuple[DataFrame, Observation]:
+    """Rows typed under the fixed trip schema, malformed rows skipped.
+
+    The returned observation holds ``kept`` and ``skipped`` once the frame has been
+    consumed by an action.
+    """
+    seen = Observation("strict_read")
+    typed = strict_trips(raw).observe(
+        seen,
+        F.count_if(~F.col("_malformed")).alias("kept"),
+        F.count_if(F.col("_malformed")).alias("skipped"),
+    )
+    return typed.filter(~F.col("_malformed")).drop("_malformed"), seen
+
+
+def trips_strict_read(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trip rows typed under the fixed schema, rows with an unparseable field skipped."""
+    rows, _ = strict_trip_read(raw_trips(spark, root))
+    return rows
+
+
+def trips_daily_strict_job(raw: DataFrame, out: str) -> dict[str, int]:
+    """Daily KPIs of strictly read rows (pick-up present, amount non-negative), written
+    as Parquet by ``y`` and ``m``. Returns the kept and skipped row counts."""
+    rows, seen = strict_trip_read(raw)
+    kept = rows.select(
+        F.col("tpep_pickup_datetime").alias("pickup_ts"), "trip_distance", "total_amount"
+    ).filter(trips_keep(F.col("pickup_ts"), F.col("total_amount")))
+    daily = trips_daily(kept).select(*DAILY_COLUMNS)
+    write_partitioned(daily, out, ("y", "m"), sort_by=("day",))
+    return dict(seen.get)
+
+
+def trips_daily_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Daily trip KPIs of the strict reading, written partitioned and read back."""
+    out = fresh_path(spark, "trips_daily_strict")
+    trips_daily_strict_job(raw_trips(spark, root), out)
+    return read_daily(spark, out)
+
+
+# --- type inference ------------------------------------------------------------------
+
+
+def trips_infer_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Inferred type of every raw trip column from all of its values."""
+    return infer_types(raw_trips(spark, root))
+
+
+SAMPLE_ROWS = 200_000
+
+
+def read_with_sampled_types(raw: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Infers column types from the first ``sample_rows`` rows, then types every row.
+
+    Only the per-column result of the sample (one row per column) reaches the driver.
+    Values that do not fit the sampled type read as null.
+    """
+    sampled = infer_types(raw.limit(sample_rows)).collect()
+    return raw.select(*[typed_by(r["inferred_type"], r["column_name"]).alias(r["column_name"]) for r in sampled])
+
+
+def trips_infer_schema_sampled(spark: SparkSession, root: str) -> DataFrame:
+    """All raw trip rows typed with the types inferred from the first 200,000 rows."""
+    return read_with_sampled_types(raw_trips(spark, root))
+
+
+# --- month-by-month runs -------------------------------------------------------------
+
+
+def write_clean_by_month(raw: DataFrame, out: str) -> None:
+    """Clean trips as Parquet partitioned by pick-up ``y`` and ``m``, so a monthly run
+    reads only its own month."""
+    clean = with_year_month(clean_trips(raw), "pickup_ts")
+    write_partitioned(clean, out, ("y", "m"))
+
+
+def trips_month_run(spark: SparkSession, clean_root: str, out: str, y: str, m: str) -> None:
+    """Recomputes the daily KPIs of month ``y``-``m`` from the month-partitioned clean
+    trips and replaces only that month's output partition."""
+    clean = spark.read.schema(CLEAN_BY_MONTH).parquet(clean_root)
+    month = clean.filter((F.col("y") == y) & (F.col("m") == m)).drop("y", "m")
+    daily = trips_daily(month).select(*DAILY_COLUMNS)
+    write_partitioned(daily, out, ("y", "m"), mode="overwrite", sort_by=("day",), dynamic=True)
+
+
+CLEAN_BY_MONTH = (
+    "pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, trip_distance double, "
+    "total_amount double, PULocationID int, DOLocationID int, source_file string, "
+    "y string, m string"
+)
+
+
+def clean_months(spark: SparkSession, clean_root: str) -> list[tuple[str, str]]:
+    """The (y, m) partitions present in the month-partitioned clean trips."""
+    rows = (
+        spark.read.schema(CLEAN_BY_MONTH).parquet(clean_root)
+        .select("y", "m").distinct().collect()
+    )
+    return sorted((r["y"], r["m"]) for r in rows)
+
+
+def trips_monthly_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the daily job month by month (newest first, one month twice) with dynamic
+    partition overwrite, then reads the whole output back."""
+    clean_root = fresh_path(spark, "trips_clean_by_month")
+    write_clean_by_month(raw_trips(spark, root), clean_root)
+    out = fresh_path(spark, "trips_daily_monthly")
+    months = clean_months(spark, clean_root)
+    order = list(reversed(months)) + months[:1]
+    for y, m in order:
+        trips_month_run(spark, clean_root, out, y, m)
+    return read_daily(spark, out)

@@ -36,21 +36,32 @@ def csv_scan_multi(
     sep: str = ",",
     glob: str = "*.csv",
     ignore_missing: bool = False,
+    multiline: bool = False,
+    **options,
 ) -> DataFrame:
     """All ``glob`` files of the given folders (not recursive) as one text table.
 
     Duplicate rows are kept. Header names are checked against the first file
     (``enforceSchema`` off), so a file with reordered or renamed columns fails the read
     instead of silently swapping values. A missing folder raises; with
-    ``ignore_missing`` files that vanish after listing are skipped.
+    ``ignore_missing`` files that vanish after listing are skipped. Quoted fields follow
+    RFC 4180 (a quote inside is doubled). ``multiline`` allows line breaks inside quoted
+    fields, at the price of reading each file in one task instead of in splits. Other
+    ``options`` go to the CSV reader; ``nullValue="\\N"`` keeps a quoted empty field as
+    empty text and reads only unquoted empty fields as null.
     """
     reader = (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", multiline)
         .option("enforceSchema", False)
         .option("pathGlobFilter", glob)
         .option("ignoreMissingFiles", ignore_missing)
     )
+    for k, v in options.items():
+        reader = reader.option(k, v)
     return reader.csv(_as_list(paths))
 
 
@@ -78,14 +89,14 @@ def trips_month_dirs(root: str, service: str, months: Sequence[str]) -> list[str
 
 
 def trips_scan_months(
-    spark: SparkSession, root: str, service: str, months: Sequence[str]
+    spark: SparkSession, root: str, service: str, months: Sequence[str], **options
 ) -> DataFrame:
     """Raw trip rows of the chosen service months of a ``service/YYYY/MM/*.csv`` tree.
 
     Only the chosen folders are listed. The folder keys come back as the text columns
     ``service``, ``file_y`` and ``file_m`` and the file's relative path as ``source_file``.
     """
-    raw = csv_scan_multi(spark, trips_month_dirs(root, service, months))
+    raw = csv_scan_multi(spark, trips_month_dirs(root, service, months), **options)
     raw = with_relative_path(raw, root)
     return raw.select(
         *[c for c in raw.columns],
@@ -115,7 +126,14 @@ def reviews_scan_partitions(
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("sep", "\t").option("enforceSchema", False)
+        reader = (
+            reader.option("header", True)
+            .option("sep", "\t")
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("enforceSchema", False)
+        )
     for k, v in options.items():
         reader = reader.option(k, v)
     raw = with_relative_path(reader.load(reviews_partition_dirs(root, pairs)), root)
