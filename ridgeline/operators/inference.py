@@ -1,4 +1,4 @@
-"""Type inference for text columns and strict typed reading of raw trip rows.
+"""Type inference for text columns and strict typed reading of raw rows.
 
 Inference is one aggregation over the data: for every column and every candidate type a
 boolean ``every`` over the non-empty values, plus a count of such values. The column's
@@ -19,8 +19,6 @@ from ridgeline.functions.parse import (
     INTEGER_PATTERN,
     NON_FINITE_PATTERN,
     blank_to_null,
-    is_non_finite_text,
-    try_double,
     try_int,
     try_timestamp,
 )
@@ -93,31 +91,39 @@ STRICT_TRIP_TYPES = {
 }
 
 
-def _strict_value(c: str, kind: str) -> tuple[Column, Column]:
-    """(typed value, field is malformed) under the strict rules."""
-    t = blank_to_null(F.col(c))
-    if kind == "int":
-        v = try_int(c)
-    elif kind == "double":
-        v = try_double(c)
-        bad = t.isNotNull() & v.isNull() & ~is_non_finite_text(c)
-        return v, bad
-    elif kind == "timestamp_ntz":
-        v = try_timestamp(c)
-    else:
-        return F.col(c), F.lit(False)
-    return v, t.isNotNull() & v.isNull()
-
-
 def strict_trips(raw: DataFrame) -> DataFrame:
     """Raw trip rows typed under the fixed schema, with ``_malformed`` set on rows where a
     non-empty field fails its type (NaN and infinities parse, as null)."""
     values, flags = [], []
     for c, kind in STRICT_TRIP_TYPES.items():
-        v, bad = _strict_value(c, kind)
+        v, bad = strict_field(F.col(c), kind)
         values.append(v.alias(c))
         flags.append(bad)
     malformed = F.lit(False)
     for b in flags:
         malformed = malformed | b
     return raw.select(*values, malformed.alias("_malformed"))
+
+
+def strict_field(text: Column, kind: str) -> tuple[Column, Column]:
+    """(typed value, malformed) for one text field under a declared type.
+
+    Blank text is a null value, never malformed. NaN and infinities count as parsed
+    doubles and read as null.
+    """
+    t = blank_to_null(text)
+    if kind in ("int", "integer"):
+        v = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
+    elif kind in ("bigint", "long"):
+        v = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+    elif kind == "double":
+        d = t.try_cast("double")
+        v = F.when(t.rlike(DECIMAL_PATTERN) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+        return v, t.isNotNull() & v.isNull() & ~F.coalesce(t.rlike(NON_FINITE_PATTERN), F.lit(False))
+    elif kind == "timestamp_ntz":
+        v = F.when(t.rlike(DATETIME_PATTERN) & ~t.startswith("0000"), t.try_cast("timestamp_ntz"))
+    elif kind == "date":
+        v = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$") & ~t.startswith("0000"), t.try_cast("date"))
+    else:
+        return text, F.lit(False)
+    return v, t.isNotNull() & v.isNull()

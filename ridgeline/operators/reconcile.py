@@ -52,9 +52,11 @@ def reconcile(
     values = list(exact) + list(approx)
     lagg = _one_row_per_key(left, keys, values, "l")
     ragg = _one_row_per_key(right, keys, values, "r")
+    for i, k in enumerate(keys):
+        ragg = ragg.withColumnRenamed(k, f"_rk{i}")
     cond = F.lit(True)
-    for k in keys:
-        cond = cond & lagg[k].eqNullSafe(ragg[k])
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_rk{i}"))
     joined = lagg.join(ragg, cond, "full_outer")
     lrows, rrows = F.col("_l_rows"), F.col("_r_rows")
     single = (lrows == 1) & (rrows == 1)
@@ -77,7 +79,7 @@ def reconcile(
         max_diff = diffs[0]
     else:
         max_diff = F.greatest(*diffs)
-    key_cols = [F.coalesce(lagg[k], ragg[k]).alias(k) for k in keys]
+    key_cols = [F.coalesce(F.col(k), F.col(f"_rk{i}")).alias(k) for i, k in enumerate(keys)]
     out = [
         *key_cols,
         status.alias("status"),

@@ -217,3 +217,37 @@ def csv_scan_typed(
         .option("enforceSchema", True)
         .csv(_as_list(paths))
     )
+
+
+def csv_skip_malformed(
+    spark: SparkSession, paths: str | Iterable[str], fields: Sequence[tuple[str, str]], sep: str = ","
+) -> tuple[DataFrame, DataFrame]:
+    """Reads CSV files under declared field types and skips every malformed line.
+
+    A line is malformed when it has another number of fields than declared or when a
+    non-blank field does not parse as its type (see ``strict_field``). Header lines are
+    dropped. Lines are read one by one, so quoted fields may not contain line breaks.
+    Returns (typed rows, one-row count of kept and skipped lines).
+    """
+    from ridgeline.operators.inference import strict_field
+
+    names = [n for n, _ in fields]
+    header = sep.join(names)
+    lines = spark.read.text(_as_list(paths)).filter(F.col("value") != header)
+    text_schema = ", ".join(f"`{n}` string" for n in names)
+    unquoted = F.regexp_replace("value", r'"([^"]|"")*"', "")
+    n_fields = F.size(F.split(unquoted, re.escape(sep), -1))
+    parsed = lines.select(
+        F.from_csv("value", text_schema, {"sep": sep, "quote": '"', "escape": '"'}).alias("t"),
+        n_fields.alias("_n"),
+    )
+    typed, bad = [], F.col("_n") != len(names)
+    for n, kind in fields:
+        v, b = strict_field(F.col(f"t.`{n}`"), kind)
+        typed.append(v.alias(n))
+        bad = bad | b
+    checked = parsed.select(*typed, bad.alias("_bad")).persist()
+    counts = checked.agg(
+        F.count_if(~F.col("_bad")).alias("kept"), F.count_if(F.col("_bad")).alias("skipped")
+    )
+    return checked.filter(~F.col("_bad")).drop("_bad"), counts
