@@ -59,7 +59,9 @@ def reviews_etl(raw: DataFrame, out: str, mode: str = "overwrite") -> dict[str,
     clean = clean_reviews(raw).observe(seen["clean"], F.count(F.lit(1)).alias("rows"))
     daily = reviews_daily(clean).select(*DAILY_COLUMNS)
     daily = daily.observe(seen["daily"], F.count(F.lit(1)).alias("rows"))
-    write_partitioned(daily, out, ("y", "m", "category"), mode=mode, sort_by=("day",))
+    write_partitioned(
+        daily, out, ("y", "m", "category"), mode=mode, sort_by=("day",), layout="cluster"
+    )
     return {f"{k}_rows": v.get["rows"] for k, v in seen.items()}
 
 

@@ -78,7 +78,7 @@ def trips_etl(raw: DataFrame, out: str, mode: str = "overwrite") -> EtlCounts:
     clean = clean_trips(raw).observe(seen_clean, F.count(F.lit(1)).alias("rows"))
     daily = trips_daily(clean).select(*DAILY_COLUMNS)
     daily = daily.observe(seen_daily, F.count(F.lit(1)).alias("rows"))
-    write_partitioned(daily, out, ("y", "m"), mode=mode, sort_by=("day",))
+    write_partitioned(daily, out, ("y", "m"), mode=mode, sort_by=("day",), layout="cluster")
     return EtlCounts(
         raw_rows=seen_raw.get["rows"],
         clean_rows=seen_clean.get["rows"],
@@ -433,7 +433,7 @@ def trips_daily_strict_job(raw: DataFrame, out: str) -> dict[str, int]:
         F.col("tpep_pickup_datetime").alias("pickup_ts"), "trip_distance", "total_amount"
     ).filter(trips_keep(F.col("pickup_ts"), F.col("total_amount")))
     daily = trips_daily(kept).select(*DAILY_COLUMNS)
-    write_partitioned(daily, out, ("y", "m"), sort_by=("day",))
+    write_partitioned(daily, out, ("y", "m"), sort_by=("day",), layout="cluster")
     return dict(seen.get)
 
 
@@ -486,7 +486,9 @@ def trips_month_run(spark: SparkSession, clean_root: str, out: str, y: str, m: s
     clean = spark.read.schema(CLEAN_BY_MONTH).parquet(clean_root)
     month = clean.filter((F.col("y") == y) & (F.col("m") == m)).drop("y", "m")
     daily = trips_daily(month).select(*DAILY_COLUMNS)
-    write_partitioned(daily, out, ("y", "m"), mode="overwrite", sort_by=("day",), dynamic=True)
+    write_partitioned(
+        daily, out, ("y", "m"), mode="overwrite", sort_by=("day",), dynamic=True, layout="cluster"
+    )
 
 
 CLEAN_BY_MONTH = (

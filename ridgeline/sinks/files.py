@@ -19,15 +19,30 @@ def write_partitioned(
     mode: str = "overwrite",
     sort_by: Sequence[str] = (),
     dynamic: bool = False,
+    layout: str = "rebalance",
 ) -> None:
     """Snappy Parquet partitioned by ``by``.
 
+    ``layout`` decides how rows reach the writer tasks:
+
+    - ``"rebalance"`` (row-level tables): rows are clustered by the partition keys and
+      adaptive execution splits a large partition value (a busy month) into several
+      advisory-size files written by several tasks, and merges small ones;
+    - ``"cluster"`` (aggregated results): each partition value goes to one task, hashed
+      over a fixed number of tasks, so the few rows of a KPI table give one file per
+      partition folder and the folders are written in parallel.
+
     ``overwrite`` replaces the whole dataset; with ``dynamic`` it replaces only the
     partitions present in ``df``, so month-by-month runs and backfills leave other
     months alone. ``errorifexists`` refuses to touch an existing dataset.
     """
     by = list(by)
-    out = df.repartition(*by).sortWithinPartitions(*by, *sort_by)
+    if layout == "cluster":
+        tasks = df.sparkSession.sparkContext.defaultParallelism
+        out = df.repartition(tasks, *by)
+    else:
+        out = df.hint("rebalance", *by)
+    out = out.sortWithinPartitions(*by, *sort_by)
     writer = out.write.mode(mode).option("compression", "snappy").partitionBy(*by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
