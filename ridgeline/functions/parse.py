@@ -37,36 +37,35 @@ def try_timestamp(c: Column | str) -> Column:
 
     The value stays a wall-clock time (``timestamp_ntz``), so clock-change hours and the
     session time zone never shift it. Impossible dates (February 30th, month 13) and
-    year 0000 give null.
+    year 0000 give null; surrounding blanks are ignored.
     """
-    t = blank_to_null(c)
-    ok = t.rlike(DATETIME_PATTERN) & ~t.startswith("0000")
-    return F.when(ok, t.try_cast("timestamp_ntz"))
+    t = F.trim(_col(c))
+    return F.when(t.rlike(DATETIME_PATTERN) & ~t.startswith("0000"), t.try_cast("timestamp_ntz"))
 
 
 def try_date(c: Column | str) -> Column:
     """YYYY-MM-DD text to a date; other layouts, impossible dates and words give null."""
-    t = blank_to_null(c)
-    ok = t.rlike(DATE_PATTERN) & ~t.startswith("0000")
-    return F.when(ok, t.try_cast("date"))
+    t = F.trim(_col(c))
+    return F.when(t.rlike(DATE_PATTERN) & ~t.startswith("0000"), t.try_cast("date"))
 
 
 def try_double(c: Column | str) -> Column:
-    """Decimal text (exponent allowed) to a finite double; NaN, infinities and words give null."""
-    t = blank_to_null(c)
+    """Decimal text (exponent allowed) to a finite double; NaN, infinities, overflow and
+    words give null."""
+    t = F.trim(_col(c))
     d = t.try_cast("double")
-    return F.when(t.rlike(DECIMAL_PATTERN) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def try_int(c: Column | str) -> Column:
     """Integer text, surrounding blanks ignored, to a 32-bit int; fractions and words give null."""
-    t = blank_to_null(c)
+    t = F.trim(_col(c))
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
 def try_bigint(c: Column | str) -> Column:
     """Integer text, surrounding blanks ignored, to a 64-bit integer."""
-    t = blank_to_null(c)
+    t = F.trim(_col(c))
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 

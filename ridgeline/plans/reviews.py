@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ridgeline.operators.cleaning import clean_reviews, quarantine_reviews
 from ridgeline.operators.enrich import enrich_products
@@ -118,12 +117,25 @@ def reviews_enrich_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviews_brand_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Reviews, distinct products, mean rating and verified share per brand."""
-    enriched = reviews_enriched(spark, root)
-    return enriched.groupBy("brand").agg(
-        *review_measures()[:1],
-        F.count_distinct("product_id").alias("n_products"),
-        *review_measures()[1:],
+    """Reviews, distinct products, mean rating and verified share per brand.
+
+    Reviews are first aggregated per product (map-side, so a product with a large share
+    of all reviews costs one partial row per task); only that per-product table is joined
+    to the catalogue and summed per brand. Unknown products and null brands form the
+    null-brand group.
+    """
+    clean = clean_reviews(raw_reviews(spark, root))
+    per_product = clean.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("star_rating").alias("_stars"),
+        F.count_if(F.col("verified_purchase") == "Y").alias("_verified"),
+    )
+    with_brand = enrich_products(per_product, products(spark, root), columns=("brand",))
+    return with_brand.groupBy("brand").agg(
+        F.sum("_n").alias("n_reviews"),
+        F.count("product_id").alias("n_products"),
+        (F.sum("_stars") / F.sum("_n")).alias("avg_rating"),
+        (F.sum("_verified") / F.sum("_n")).alias("p_verified"),
     )
 
 
@@ -155,6 +167,11 @@ MERGED_SCHEMA = (
 )
 
 
+def create_review_table(spark: SparkSession, target: str) -> None:
+    """Creates an empty review table at ``target`` (fails if one exists)."""
+    spark.createDataFrame([], MERGED_SCHEMA).write.mode("errorifexists").parquet(target)
+
+
 def merge_new_reviews(spark: SparkSession, clean: DataFrame, target: str) -> int:
     """Appends to the review table at ``target`` the reviews whose id it lacks.
 
@@ -164,9 +181,8 @@ def merge_new_reviews(spark: SparkSession, clean: DataFrame, target: str) -> int
     it is adding. Returns the number of rows added.
     """
     incoming = clean.select(*MERGED_COLUMNS).dropDuplicates(["review_id"])
-    existing = _read_if_exists(spark, target, MERGED_SCHEMA)
-    if existing is not None:
-        incoming = incoming.join(existing.select("review_id"), "review_id", "left_anti")
+    existing = spark.read.schema(MERGED_SCHEMA).parquet(target)
+    incoming = incoming.join(existing.select("review_id"), "review_id", "left_anti")
     ensure_checkpoint_dir(spark)
     new_rows = incoming.checkpoint(eager=True)
     added = new_rows.count()
@@ -174,20 +190,12 @@ def merge_new_reviews(spark: SparkSession, clean: DataFrame, target: str) -> int
     return added
 
 
-def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-
-
 def reviews_dedup_merge(spark: SparkSession, root: str) -> DataFrame:
     """The review table after merging all clean reviews into an empty table twice: one
     row per review id, and the second merge adds nothing."""
     clean = clean_reviews(raw_reviews(spark, root))
     target = fresh_path(spark, "reviews_merged")
+    create_review_table(spark, target)
     merge_new_reviews(spark, clean, target)
     merge_new_reviews(spark, clean, target)
     return spark.read.schema(MERGED_SCHEMA).parquet(target)

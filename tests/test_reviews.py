@@ -10,7 +10,7 @@ from conftest import rows
 from ridgeline.operators.cleaning import clean_reviews, quarantine_reviews
 from ridgeline.operators.enrich import DuplicateKeyError, enrich_products
 from ridgeline.operators.kpis import reviews_daily
-from ridgeline.plans.reviews import MERGED_SCHEMA, merge_new_reviews
+from ridgeline.plans.reviews import MERGED_SCHEMA, create_review_table, merge_new_reviews
 
 # Raw reviews: ratings out of range, a lower-case flag, a missing product and a bad date.
 FIXTURE = [
@@ -78,6 +78,7 @@ def test_merge_by_review_id_is_idempotent_in_any_batch_order(spark, workdir):
     clean = clean_reviews(raw_frame(spark).unionByName(raw_frame(spark)))
     target = f"{workdir}/merged"
     second_day = clean.filter("review_date = '2015-02-01'")
+    create_review_table(spark, target)
     merge_new_reviews(spark, second_day, target)
     merge_new_reviews(spark, clean, target)
     assert merge_new_reviews(spark, clean, target) == 0
