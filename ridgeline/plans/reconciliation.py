@@ -63,3 +63,30 @@ def reconcile_reviews_daily(spark: SparkSession, root: str) -> DataFrame:
         F.col("left_n_reviews").alias("left_n"),
         F.col("right_n_reviews").alias("right_n"),
     )
+
+
+def reconcile_strict_vs_lenient(spark: SparkSession, root: str) -> DataFrame:
+    """Daily trip KPIs of the strict reading (malformed rows skipped) compared day by day
+    with the lenient job: which days lose trips when malformed rows are skipped."""
+    from ridgeline.operators.inference import strict_trips
+    from ridgeline.operators.cleaning import trips_keep
+
+    raw = raw_trips(spark, root)
+    lenient = trips_daily(clean_trips(raw))
+    typed = strict_trips(raw).filter(~F.col("_malformed"))
+    strict = trips_daily(
+        typed.select(
+            F.col("tpep_pickup_datetime").alias("pickup_ts"), "trip_distance", "total_amount"
+        ).filter(trips_keep(F.col("pickup_ts"), F.col("total_amount")))
+    )
+    diff = reconcile(lenient, strict, ["day"], ["trips"], ["avg_distance", "revenue"], TOLERANCE)
+    return diff.select(
+        "day",
+        "status",
+        F.col("left_trips").alias("lenient_trips"),
+        F.col("right_trips").alias("strict_trips"),
+        (F.coalesce("left_trips", F.lit(0)) - F.coalesce("right_trips", F.lit(0))).alias(
+            "trips_lost"
+        ),
+        "max_abs_diff",
+    )

@@ -212,3 +212,14 @@ def read_review_files(spark: SparkSession, root: str, pairs=None) -> DataFrame:
         return reviews_scan_partitions(spark, root, pairs).select(*REVIEW_RAW_COLUMNS, "source_file")
     raw = csv_scan_multi(spark, f"{root.rstrip('/')}/*/*", sep="\t", glob="*.tsv", multiline=True)
     return with_relative_path(raw, root).select(*REVIEW_RAW_COLUMNS, "source_file")
+
+
+def reviews_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per category (exact text, null a group): clean reviews and how many gave each of
+    the five ratings, with the share of five-star reviews."""
+    clean = clean_reviews(raw_reviews(spark, root))
+    stars = [F.count_if(F.col("star_rating") == k).alias(f"n_{k}_star") for k in range(1, 6)]
+    agg = clean.groupBy(F.col("product_category").alias("category")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), *stars
+    )
+    return agg.withColumn("p_5_star", F.col("n_5_star") / F.col("n_reviews"))

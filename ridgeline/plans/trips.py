@@ -518,3 +518,19 @@ def trips_monthly_overwrite(spark: SparkSession, root: str) -> DataFrame:
     for y, m in order:
         trips_month_run(spark, clean_root, out, y, m)
     return read_daily(spark, out)
+
+
+def trips_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, revenue and mean distance per pick-up weekday (1 = Sunday) and hour of day
+    over all clean trips: the load shape behind the daily KPIs."""
+    clean = trips_clean(spark, root).select(
+        F.dayofweek("pickup_ts").alias("weekday"),
+        F.hour("pickup_ts").alias("hour"),
+        "trip_distance",
+        "total_amount",
+    )
+    return clean.groupBy("weekday", "hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        exact_sum("total_amount").alias("revenue"),
+        exact_avg("trip_distance").alias("avg_distance"),
+    )

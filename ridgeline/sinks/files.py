@@ -64,13 +64,14 @@ def write_single(df: DataFrame, path: str, sort_by: Sequence[str] = ("day",)) ->
 
 
 def write_csv(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
-    """A CSV report with one header row, rows in ``sort_by`` order.
+    """A CSV report: one file with one header row, rows in ``sort_by`` order.
 
-    The rows are range-partitioned on ``sort_by`` and each task writes its part in order,
-    so part files read in name order give the sorted report.
+    The rows are sorted with a range-partitioned sort and the sorted partitions are then
+    concatenated in order into one file. Meant for reports (a row per run or per group),
+    not for row-level tables.
     """
     out = df.orderBy(*sort_by) if sort_by else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
 def write_csv_split(
