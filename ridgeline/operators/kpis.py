@@ -90,3 +90,8 @@ def reviews_monthly(clean: DataFrame) -> DataFrame:
             "helpful_votes"
         ),
     )
+
+
+def daily_sorted(daily: DataFrame) -> DataFrame:
+    """Daily KPIs in ascending day order (a range-partitioned global sort)."""
+    return daily.orderBy("day")

@@ -140,11 +140,15 @@ def _seconds_between(start: Column, end: Column) -> Column:
 def stage_latency(events: DataFrame) -> DataFrame:
     """Per run: summed duration of each stage, end-to-end latency and distinct events.
 
-    Repeated deliveries of an event (same ``event_id``) count once. ``latency_total_s``
-    is the latest end minus the earliest start over all of the run's events, set-up
-    included, so it is not the sum of the stages.
+    Repeated deliveries of an event (same ``event_id``, hence same run) count once.
+    ``latency_total_s`` is the latest end minus the earliest start over all of the run's
+    events, set-up included, so it is not the sum of the stages.
+
+    Events are hash-partitioned by run once; removing repeated rows (a hash aggregate
+    on the event's columns) and aggregating per run then need no further shuffle.
     """
-    distinct = events.dropDuplicates(["event_id"])
+    cols = ["run_id", "event_id", "stage", "start_ts", "end_ts"]
+    distinct = events.select(*cols).repartition("run_id").distinct()
     dur = _seconds_between(F.col("start_ts"), F.col("end_ts"))
     stage_sums = [
         F.sum(F.when((F.col("stage") == s) & F.col("end_ts").isNotNull(), dur)).alias(f"t_{s}_s")
@@ -162,3 +166,17 @@ def stage_latency(events: DataFrame) -> DataFrame:
         _seconds_between(F.col("_first_start"), F.col("_last_end")).alias("latency_total_s"),
         "n_events",
     )
+
+
+def union_runs(*frames: DataFrame) -> DataFrame:
+    """Stacks run tables of different shapes by column name; absent columns become null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def round_metric(c: Column | str, digits: int = 3) -> Column:
+    """A measure rounded for output (half to even, ``digits`` decimals); round only at the
+    very end, never before aggregating."""
+    return F.bround(F.col(c) if isinstance(c, str) else c, digits)

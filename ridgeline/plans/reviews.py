@@ -140,8 +140,12 @@ def reviews_brand_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviews_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Review ids delivered on more than one row, with copies and distinct files."""
-    raw = raw_reviews(spark, root)
+    """Review ids delivered on more than one row, with copies and distinct files.
+
+    Rows are hash-partitioned by review id once, so counting rows and distinct files per
+    id needs no second shuffle.
+    """
+    raw = raw_reviews(spark, root).select("review_id", "source_file").repartition("review_id")
     return (
         raw.groupBy("review_id")
         .agg(

@@ -534,3 +534,14 @@ def trips_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
         exact_sum("total_amount").alias("revenue"),
         exact_avg("trip_distance").alias("avg_distance"),
     )
+
+
+def stage_views(spark: SparkSession, raw: DataFrame, prefix: str = "taxi") -> DataFrame:
+    """Registers the raw, clean and daily stages as temporary views ``<prefix>_raw``,
+    ``<prefix>_clean`` and ``<prefix>_daily`` for SQL, and returns the daily frame."""
+    clean = clean_trips(raw)
+    daily = trips_daily(clean).select(*DAILY_COLUMNS)
+    raw.createOrReplaceTempView(f"{prefix}_raw")
+    clean.createOrReplaceTempView(f"{prefix}_clean")
+    daily.createOrReplaceTempView(f"{prefix}_daily")
+    return daily

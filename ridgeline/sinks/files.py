@@ -109,3 +109,8 @@ def write_runs_json(runs: DataFrame, root: str, folder_column: str = "run_folder
         .partitionBy(folder_column)
         .json(root)
     )
+
+
+def write_by_category(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Daily review KPIs as Parquet partitioned by ``y``, ``m`` and ``category``."""
+    write_partitioned(df, path, ("y", "m", "category"), mode=mode, sort_by=("day",), layout="cluster")

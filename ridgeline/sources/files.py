@@ -251,3 +251,38 @@ def csv_skip_malformed(
         F.count_if(~F.col("_bad")).alias("kept"), F.count_if(F.col("_bad")).alias("skipped")
     )
     return checked.filter(~F.col("_bad")).drop("_bad"), counts
+
+
+def csv_scan_infer(spark: SparkSession, paths: str | Iterable[str], sep: str = ",") -> DataFrame:
+    """CSV files with column types inferred by Spark from every row (an extra pass).
+
+    Inferred timestamps are read again as zone-less wall-clock times, so the session
+    time zone and clock changes do not shift them.
+    """
+    reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", True)
+    inferred = reader.csv(_as_list(paths)).schema
+    fields = []
+    for f in inferred.fields:
+        kind = "timestamp_ntz" if f.dataType.typeName() == "timestamp" else f.dataType.simpleString()
+        fields.append(f"`{f.name}` {kind}")
+    return (
+        spark.read.option("header", True)
+        .option("sep", sep)
+        .schema(", ".join(fields))
+        .csv(_as_list(paths))
+    )
+
+
+def csv_scan_sampled(
+    spark: SparkSession, paths: str | Iterable[str], sample_rows: int = 200_000, sep: str = ","
+) -> DataFrame:
+    """CSV files typed with the column types inferred from their first ``sample_rows``
+    rows; values that do not fit the sampled type read as null.
+
+    The sample is a bounded read; only the per-column result reaches the driver.
+    """
+    from ridgeline.operators.inference import infer_types, typed_by
+
+    text = csv_scan_multi(spark, paths, sep=sep)
+    kinds = infer_types(text.limit(sample_rows)).collect()
+    return text.select(*[typed_by(r["inferred_type"], r["column_name"]).alias(r["column_name"]) for r in kinds])

@@ -112,3 +112,22 @@ def test_csv_split_writes_header_only_file_for_empty_group(spark, workdir):
     paths = write_csv_split(df, workdir, "dataset_group", ["1gb", "10gb"])
     empty = spark.read.option("header", True).csv(paths["10gb"])
     assert empty.columns == ["dataset_group", "v"] and empty.count() == 0
+
+
+def test_spark_inference_reads_times_as_wall_clock(spark, workdir):
+    write(f"{workdir}/i/a.csv", "n,t,x\n1,2016-03-13 02:30:00,1.5\n2,2016-03-14 00:00:00,2\n")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = files.csv_scan_infer(spark, f"{workdir}/i")
+        assert dict(df.dtypes) == {"n": "int", "t": "timestamp_ntz", "x": "double"}
+        assert str(df.orderBy("n").first()["t"]) == "2016-03-13 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_sampled_inference_types_all_rows_by_the_first_ones(spark, workdir):
+    write(f"{workdir}/s/a.csv", "n,v\n1,2\n2,3\n3,oops\n")
+    df = files.csv_scan_sampled(spark, f"{workdir}/s", sample_rows=2)
+    assert dict(df.dtypes) == {"n": "int", "v": "int"}
+    assert rows(df) == [(1, 2), (2, 3), (3, None)]

@@ -73,3 +73,14 @@ def test_stage_latency_from_events(spark):
     r = stage_latency(df).first()
     assert (r["t_ingest_s"], r["t_clean_s"], r["t_agg_s"], r["t_export_s"]) == (1.0, 3.0, 2.0, 1.0)
     assert (r["latency_total_s"], r["n_events"]) == (9.0, 5)
+
+
+def test_union_of_record_shapes_and_rounding(spark):
+    from ridgeline.operators.runs import round_metric, union_runs
+
+    a = spark.createDataFrame([("x", 1.0625)], "stack string, latency_total_s double")
+    b = spark.createDataFrame([("y", 2.0, 512.25)], "stack string, latency_total_s double, peak_rss_mb double")
+    u = union_runs(a, b)
+    assert u.columns == ["stack", "latency_total_s", "peak_rss_mb"]
+    got = {r["stack"]: r for r in u.select("stack", round_metric("latency_total_s", 3).alias("l"), "peak_rss_mb").collect()}
+    assert got["x"]["l"] == 1.062 and got["x"]["peak_rss_mb"] is None

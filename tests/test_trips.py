@@ -136,3 +136,11 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = rows(trips_daily(clean_trips(raw.repartition(1))))
     many = rows(trips_daily(clean_trips(raw.repartition(7))))
     assert one == many
+
+
+def test_stage_views_expose_each_stage_to_sql(spark):
+    plan.stage_views(spark, raw_frame(spark), prefix="t")
+    counts = spark.sql(
+        "SELECT (SELECT count(*) FROM t_raw) AS r, (SELECT count(*) FROM t_clean) AS c, (SELECT count(*) FROM t_daily) AS d"
+    ).first()
+    assert (counts["r"], counts["c"], counts["d"]) == (9, 5, 3)
