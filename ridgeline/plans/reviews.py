@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators.cleaning import clean_reviews, quarantine_reviews
 from ridgeline.operators.enrich import enrich_products
-from ridgeline.operators.kpis import review_measures, reviews_daily, reviews_monthly
+from ridgeline.operators.kpis import reviews_daily, reviews_monthly
 from ridgeline.operators.ranking import top_k_per_group
 from ridgeline.schemas import REVIEWS_DAILY
 from ridgeline.session import ensure_checkpoint_dir, fresh_path

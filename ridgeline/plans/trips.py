@@ -22,7 +22,6 @@ from ridgeline.functions.parse import (
 )
 from ridgeline.operators.cleaning import (
     clean_trips,
-    quarantine_trips,
     trip_drop_reason,
     trip_typed_columns,
     trips_keep,
@@ -139,11 +138,6 @@ def trips_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(quarantine_dir).select(*TRIP_RAW_COLUMNS, "source_file", "reason")
 
 
-def trips_quarantine_rows(raw: DataFrame) -> DataFrame:
-    """Lazy form of the quarantine, for composing with other reports."""
-    return quarantine_trips(raw)
-
-
 def trips_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Per raw file: rows, rows dropped by each rule (first failing rule only), clean rows."""
     raw = raw_trips(spark, root)

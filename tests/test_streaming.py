@@ -7,7 +7,7 @@ import os
 from conftest import rows
 from ridgeline.operators.cleaning import clean_reviews, clean_trips
 from ridgeline.operators.kpis import reviews_daily, trips_daily
-from ridgeline.schemas import REVIEWS_RAW, TRIPS_RAW
+from ridgeline.schemas import REVIEWS_RAW
 from ridgeline.streaming import jobs
 from test_reviews import FIXTURE as REVIEW_ROWS
 from test_trips import raw_frame
@@ -25,7 +25,7 @@ def test_trip_stream_survives_a_restart_and_equals_the_batch_job(spark, workdir)
 
 
 def test_review_stream_counts_each_review_once(spark, workdir):
-    data = [(*r, "Books/2015/a.tsv") + (None,) * 0 for r in REVIEW_ROWS]
+    data = [(*r, "Books/2015/a.tsv") for r in REVIEW_ROWS]
     cols = "review_id string, review_date string, product_category string, star_rating string, verified_purchase string, helpful_votes string, product_id string, source_file string"
     df = spark.createDataFrame(data, cols)
     full = spark.createDataFrame([], REVIEWS_RAW).unionByName(df, allowMissingColumns=True)
