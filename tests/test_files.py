@@ -131,3 +131,56 @@ def test_sampled_inference_types_all_rows_by_the_first_ones(spark, workdir):
     df = files.csv_scan_sampled(spark, f"{workdir}/s", sample_rows=2)
     assert dict(df.dtypes) == {"n": "int", "v": "int"}
     assert rows(df) == [(1, 2), (2, 3), (3, None)]
+
+
+def test_single_file_export_writes_one_sorted_file(spark, workdir):
+    from ridgeline.sinks.files import write_single
+
+    df = spark.createDataFrame([(3,), (1,), (2,)], "day int").repartition(3)
+    write_single(df, f"{workdir}/one", ("day",))
+    parts = [n for n in os.listdir(f"{workdir}/one") if n.endswith(".parquet")]
+    assert len(parts) == 1
+    assert [r["day"] for r in spark.read.parquet(f"{workdir}/one").collect()] == [1, 2, 3]
+
+
+def test_month_rerun_replaces_only_its_partition(spark, workdir):
+    from test_trips import raw_frame
+
+    clean_root, out = f"{workdir}/clean", f"{workdir}/daily"
+    plan.write_clean_by_month(raw_frame(spark), clean_root)
+    assert plan.clean_months(spark, clean_root) == [("2016", "03"), ("2016", "04")]
+    plan.trips_month_run(spark, clean_root, out, "2016", "04")
+    april = os.listdir(f"{out}/y=2016/m=04")
+    plan.trips_month_run(spark, clean_root, out, "2016", "03")
+    plan.trips_month_run(spark, clean_root, out, "2016", "03")
+    assert os.listdir(f"{out}/y=2016/m=04") == april
+    back = plan.read_daily(spark, out)
+    assert dict(back.dtypes)["y"] == "string"
+    assert sorted(r["trips"] for r in back.collect()) == [1, 1, 3]
+
+
+def test_run_report_fails_without_a_valid_record(spark, workdir):
+    from ridgeline.operators.runs import parse_runs
+    from ridgeline.plans.runs import NoValidRunsError, runs_report_job
+
+    files_df = spark.createDataFrame(
+        [("a.json", '{"stack":', None)], "path string, content string, modified_at timestamp"
+    )
+    with pytest.raises(NoValidRunsError):
+        runs_report_job(parse_runs(files_df), f"{workdir}/report")
+
+
+def test_run_report_writes_four_reports(spark, workdir):
+    from test_runs import files_frame
+
+    from ridgeline.operators.runs import parse_runs
+    from ridgeline.plans.runs import runs_report_job
+
+    paths = runs_report_job(parse_runs(files_frame(spark)), f"{workdir}/report")
+    assert sorted(paths) == ["summary_10gb", "summary_1gb", "summary_all", "summary_stats"]
+    all_rows = spark.read.option("header", True).csv(paths["summary_all"])
+    assert all_rows.count() == 6
+    texts = [n for n in os.listdir(paths["summary_all"]) if n.endswith(".csv")]
+    assert len(texts) == 1
+    first = open(os.path.join(paths["summary_all"], texts[0])).read().splitlines()
+    assert first[0].startswith("dataset_group,stack,dataset") and first[1].startswith("10gb,a,")
