@@ -214,7 +214,9 @@ def read_review_files(spark: SparkSession, root: str, pairs=None) -> DataFrame:
 
     if pairs is not None:
         return reviews_scan_partitions(spark, root, pairs).select(*REVIEW_RAW_COLUMNS, "source_file")
-    raw = csv_scan_multi(spark, f"{root.rstrip('/')}/*/*", sep="\t", glob="*.tsv", multiline=True)
+    raw = csv_scan_multi(
+        spark, root, sep="\t", glob="*.tsv", multiline=True, columns=REVIEW_RAW_COLUMNS, recursive=True
+    )
     return with_relative_path(raw, root).select(*REVIEW_RAW_COLUMNS, "source_file")
 
 

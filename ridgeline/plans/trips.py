@@ -376,13 +376,16 @@ SILVER_SCHEMA = (
 # --- the job over raw CSV files ------------------------------------------------------
 
 
-def read_trip_files(spark: SparkSession, paths, root: str | None = None) -> DataFrame:
+def read_trip_files(
+    spark: SparkSession, paths, root: str | None = None, recursive: bool = False
+) -> DataFrame:
     """Raw trip CSV files of the given folders as text, with ``source_file``.
 
-    Fails on a missing folder and on files whose header disagrees with the first file.
+    Fails on a missing folder and on files whose header is not the trip header.
     ``source_file`` is the file path relative to ``root`` (the full path without it).
+    ``recursive`` reads the CSV files at any depth below the folders.
     """
-    raw = csv_scan_multi(spark, paths)
+    raw = csv_scan_multi(spark, paths, columns=TRIP_RAW_COLUMNS, recursive=recursive)
     if root is not None:
         raw = with_relative_path(raw, root)
     else:
@@ -390,9 +393,11 @@ def read_trip_files(spark: SparkSession, paths, root: str | None = None) -> Data
     return raw.select(*TRIP_RAW_COLUMNS, "source_file")
 
 
-def trips_etl_files(spark: SparkSession, paths, out: str, root: str | None = None) -> EtlCounts:
+def trips_etl_files(
+    spark: SparkSession, paths, out: str, root: str | None = None, recursive: bool = False
+) -> EtlCounts:
     """The trip job over raw CSV folders: one scan, daily KPI Parquet by ``y`` and ``m``."""
-    return trips_etl(read_trip_files(spark, paths, root), out)
+    return trips_etl(read_trip_files(spark, paths, root, recursive), out)
 
 
 # --- strict (SQL-variant) reading ----------------------------------------------------

@@ -37,6 +37,8 @@ def csv_scan_multi(
     glob: str = "*.csv",
     ignore_missing: bool = False,
     multiline: bool = False,
+    columns: Sequence[str] | None = None,
+    recursive: bool = False,
     **options,
 ) -> DataFrame:
     """All ``glob`` files of the given folders (not recursive) as one text table.
@@ -46,7 +48,10 @@ def csv_scan_multi(
     instead of silently swapping values. A missing folder raises; with
     ``ignore_missing`` files that vanish after listing are skipped. Quoted fields follow
     RFC 4180 (a quote inside is doubled). ``multiline`` allows line breaks inside quoted
-    fields, at the price of reading each file in one task instead of in splits. Other
+    fields, at the price of reading each file in one task instead of in splits.
+    ``columns`` names the expected header: the table is then typed as text without a
+    planning pass over the files, and each file's header is still checked against it.
+    ``recursive`` lists ``glob`` files at any depth below the given folders. Other
     ``options`` go to the CSV reader; ``nullValue="\\N"`` keeps a quoted empty field as
     empty text and reads only unquoted empty fields as null.
     """
@@ -59,7 +64,10 @@ def csv_scan_multi(
         .option("enforceSchema", False)
         .option("pathGlobFilter", glob)
         .option("ignoreMissingFiles", ignore_missing)
+        .option("recursiveFileLookup", recursive)
     )
+    if columns is not None:
+        reader = reader.schema(", ".join(f"`{c}` string" for c in columns))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.csv(_as_list(paths))
@@ -96,7 +104,10 @@ def trips_scan_months(
     Only the chosen folders are listed. The folder keys come back as the text columns
     ``service``, ``file_y`` and ``file_m`` and the file's relative path as ``source_file``.
     """
-    raw = csv_scan_multi(spark, trips_month_dirs(root, service, months), **options)
+    from ridgeline.schemas import TRIP_RAW_COLUMNS
+
+    dirs = trips_month_dirs(root, service, months)
+    raw = csv_scan_multi(spark, dirs, columns=TRIP_RAW_COLUMNS, **options)
     raw = with_relative_path(raw, root)
     return raw.select(
         *[c for c in raw.columns],
@@ -124,6 +135,8 @@ def reviews_scan_partitions(
     Only those folders are listed. The folder keys come back as ``part_category`` and
     ``part_year`` and the relative file path as ``source_file``.
     """
+    from ridgeline.schemas import REVIEW_RAW_COLUMNS
+
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = (
@@ -133,6 +146,7 @@ def reviews_scan_partitions(
             .option("escape", '"')
             .option("multiLine", True)
             .option("enforceSchema", False)
+            .schema(", ".join(f"`{c}` string" for c in REVIEW_RAW_COLUMNS))
         )
     for k, v in options.items():
         reader = reader.option(k, v)

@@ -184,3 +184,12 @@ def test_run_report_writes_four_reports(spark, workdir):
     assert len(texts) == 1
     first = open(os.path.join(paths["summary_all"], texts[0])).read().splitlines()
     assert first[0].startswith("dataset_group,stack,dataset") and first[1].startswith("10gb,a,")
+
+
+def test_header_not_matching_the_declared_columns_fails(spark, workdir):
+    write(f"{workdir}/h/a.csv", "a,b\n1,2\n")
+    write(f"{workdir}/h/b.csv", "b,a\n3,4\n")
+    with pytest.raises(Exception):
+        files.csv_scan_multi(spark, f"{workdir}/h", columns=["a", "b"]).collect()
+    ok = files.csv_scan_multi(spark, f"{workdir}/h/a.csv", columns=["a", "b"])
+    assert rows(ok) == [("1", "2")]
