@@ -4,7 +4,9 @@ A lookup must have unique keys; a repeated key would multiply rows, so it is an
 The key check is one small aggregation over the lookup only. Its row count, known from
 the same aggregation, decides the join strategy: a lookup of at most
 ``broadcast_rows`` rows is broadcast (the big side is never shuffled); a larger one goes
-through a shuffled left join, where adaptive execution splits partitions of hot keys.
+through a shuffled left join, where adaptive execution splits partitions of hot keys
+(a product with a large share of all reviews) and may still broadcast a side that turns
+out small at run time.
 """
 
 from __future__ import annotations
@@ -14,8 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast to every task.
+# Lookups up to this many rows are broadcast to every task. The zone table is fixed at a
+# few hundred rows; a product catalogue grows with the data, so its bound is kept near
+# Spark's own 10 MB broadcast default (rows of a few short text fields).
 DEFAULT_BROADCAST_ROWS = 1_000_000
+CATALOGUE_BROADCAST_ROWS = 100_000
 
 
 class DuplicateKeyError(ValueError):
@@ -94,7 +99,7 @@ def enrich_products(
     reviews: DataFrame,
     products: DataFrame,
     columns: Sequence[str] = ("brand", "title", "main_category"),
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int = CATALOGUE_BROADCAST_ROWS,
 ) -> DataFrame:
     """Adds product attributes by exact ``product_id``; unknown ids give nulls.
 
