@@ -37,3 +37,19 @@ def test_top_k_limits_rows_before_the_shuffle(spark, data_dir):
     df = trips.trips_top_pickup_zones_daily(spark, f"{data_dir}/sf0.001")
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_trip_job_over_files_scans_once_and_reads_three_columns(spark, workdir):
+    import os
+
+    from ridgeline.operators.cleaning import clean_trips
+    from ridgeline.operators.kpis import trips_daily
+
+    os.makedirs(f"{workdir}/yellow/2016/01")
+    with open(f"{workdir}/yellow/2016/01/a.csv", "w") as f:
+        f.write("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,PULocationID,DOLocationID,total_amount\n")
+        f.write("1,2016-01-02 10:00:00,2016-01-02 10:10:00,1,1.5,1,2,10.0\n")
+    raw = trips.read_trip_files(spark, [workdir], workdir, recursive=True)
+    text = trips_daily(clean_trips(raw))._jdf.queryExecution().sparkPlan().toString()
+    assert text.count("FileScan csv") == 1
+    assert "ReadSchema: struct<tpep_pickup_datetime:string,trip_distance:string,total_amount:string>" in text
