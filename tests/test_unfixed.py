@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against brute force on the sf0.01 tables."""
+"""Reports without reference SQL, checked against brute force on built rows and on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -76,3 +76,51 @@ def test_outlier_trim_on_the_table_matches_a_plain_loop(spark, data_dir):
             xs, rounds = kept, rounds + 1
         assert (got[key]["n_kept"], got[key]["rounds"]) == (len(xs), rounds)
         assert math.isclose(got[key]["mean"], statistics.mean(xs), rel_tol=1e-12)
+
+
+def test_approx_duration_quantiles_on_built_rows(spark, workdir):
+    from test_trips import raw_frame
+
+    # One month with a heavy tail and repeated durations, plus odd rows (missing drop-off,
+    # drop-off before pick-up, unparseable text) that must be left out.
+    fixture = [
+        (f"2016-05-01 10:{m:02d}:00", f"2016-05-01 11:{m:02d}:00" if m % 3 else f"2016-05-01 10:{m:02d}:30", "1.0", "5.0", "1", "2")
+        for m in range(60)
+    ] + [
+        ("2016-05-02 10:00:00", None, "1.0", "5.0", "1", "2"),
+        ("2016-05-02 10:00:00", "2016-05-02 09:00:00", "1.0", "5.0", "1", "2"),
+        ("2016-05-02 10:00:00", "n/a", "1.0", "5.0", "1", "2"),
+        ("2016-05-03 10:00:00", "2016-05-05 10:00:00", "1.0", "5.0", "1", "2"),
+    ]
+    raw_frame(spark, fixture).write.parquet(f"{workdir}/trips.parquet")
+    got = trips.trips_duration_quantiles_approx(spark, workdir).first()
+    values = sorted([60.0 if m % 3 else 0.5 for m in range(60)] + [2880.0])
+    assert (got["y"], got["m"], got["n"]) == ("2016", "05", len(values))
+    for name, p in (("p95", 0.95), ("p99", 0.99)):
+        target = math.ceil(p * len(values))
+        ranks = [i + 1 for i, v in enumerate(values) if v == got[name]]
+        assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(values) + 1
+
+
+def test_stamped_runs_on_built_files(spark, workdir):
+    from test_runs import files_frame
+
+    files_frame(spark).write.parquet(f"{workdir}/run_files.parquet")
+    stamped = runs.runs_stamp(spark, workdir).collect()
+    assert len(stamped) == 6
+    assert len({r["run_id"] for r in stamped}) == 6
+    assert {r["source_file"] for r in stamped} == {"r/1.json", "r/2.json", "r/3.json", "r/4.json", "r/5.json", "r/10.json"}
+
+
+def test_sampled_inference_on_built_rows_keeps_the_sampled_type(spark, workdir):
+    from ridgeline.schemas import TRIPS_RAW
+
+    rows_ = [("1", "2016-01-01 00:00:00", None, "2", "1.5", " 7", "abc", "3.0", "f.csv")] * 3
+    rows_.append(("x", "n/a", "", "", "", "", "", "", "f.csv"))
+    df = spark.createDataFrame(rows_, TRIPS_RAW).coalesce(1)
+    typed = trips.read_with_sampled_types(df, sample_rows=3)
+    kinds = dict(typed.dtypes)
+    assert kinds["VendorID"] == "int" and kinds["tpep_pickup_datetime"] == "timestamp_ntz"
+    assert kinds["DOLocationID"] == "string" and kinds["tpep_dropoff_datetime"] == "string"
+    assert typed.count() == 4
+    assert typed.filter("VendorID IS NULL").count() == 1
