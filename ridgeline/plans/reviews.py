@@ -229,3 +229,15 @@ def reviews_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_reviews"), *stars
     )
     return agg.withColumn("p_5_star", F.col("n_5_star") / F.col("n_reviews"))
+
+
+def reviews_helpful_votes_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and 95th percentile of helpful votes per category over clean reviews
+    with a vote count; the counts are heavy-tailed, so means alone mislead."""
+    from ridgeline.operators.quantiles import exact_quantiles
+
+    clean = clean_reviews(raw_reviews(spark, root)).select(
+        F.col("product_category").alias("category"),
+        F.col("helpful_votes").cast("double").alias("votes"),
+    )
+    return exact_quantiles(clean, ["category"], "votes", {"p50": 0.5, "p95": 0.95})
