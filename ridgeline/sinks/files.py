@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Upper bound on writer tasks for the clustered layout: KPI tables have at most a few
+# hundred partition folders, and more tasks than folders would only be empty tasks.
+CLUSTER_WRITE_TASKS = 256
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -38,7 +43,7 @@ def write_partitioned(
     """
     by = list(by)
     if layout == "cluster":
-        tasks = df.sparkSession.sparkContext.defaultParallelism
+        tasks = min(df.sparkSession.sparkContext.defaultParallelism, CLUSTER_WRITE_TASKS)
         out = df.repartition(tasks, *by)
     else:
         out = df.hint("rebalance", *by)
