@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators.quantiles import exact_quantiles
 from ridgeline.operators.reconcile import reconcile
-from ridgeline.operators.runs import parse_runs, stage_latency
+from ridgeline.operators.runs import STAGES, parse_runs, stage_latency
 from ridgeline.plans.runs import run_files
 from ridgeline.sources.tables import read_table
 
 LATE_AFTER_S = 3600.0
+OUTLIER_SIGMAS = 3.0
 
 
 def stage_events(spark: SparkSession, root: str) -> DataFrame:
@@ -72,3 +73,56 @@ def runs_latency_reconcile(spark: SparkSession, root: str) -> DataFrame:
         F.col("right_latency"),
         F.abs(F.col("left_latency") - F.col("right_latency")).alias("abs_diff"),
     )
+
+
+def latest_run_labels(spark: SparkSession, root: str) -> DataFrame:
+    """One (run_id, stack, dataset_group) per run id from the parsed run records.
+
+    A run id written more than once takes the record of its most recently written file,
+    ties going to the path that sorts last. The winner is a ``max`` over a struct, a plain
+    aggregate that combines map-side, so a run id with many copies ships one partial row
+    per task.
+    """
+    runs = parse_runs(run_files(spark, root), keep=("modified_at",)).filter(
+        F.col("run_id").isNotNull()
+    )
+    best = runs.groupBy("run_id").agg(
+        F.max(F.struct("modified_at", "_file", "stack", "dataset_group")).alias("_w")
+    )
+    return best.select("run_id", "_w.stack", "_w.dataset_group")
+
+
+def runs_stage_outliers(
+    spark: SparkSession, root: str, sigmas: float = OUTLIER_SIGMAS
+) -> DataFrame:
+    """Runs whose duration of a stage lies more than ``sigmas`` sample standard deviations
+    from the mean duration of that stage over the runs of the same size group and stack.
+
+    Stage durations come from the stage events (repeated events counted once, see
+    ``stage_latency``), the stack and size group from the run records. Group statistics
+    are one map-side combined aggregation; with one row per (group, stack, stage) they
+    are joined back to the per-run durations, so no group's durations ever meet in one
+    task. Both uses of the per-run durations share one plan, so the events are scanned
+    and shuffled once. A group of one run, or of equal durations, has no outliers.
+    """
+    events = stage_events(spark, root).filter(F.col("run_id").isNotNull())
+    long = stage_latency(events).unpivot(
+        "run_id", [f"t_{s}_s" for s in STAGES], "stage", "duration_s"
+    ).filter(F.col("duration_s").isNotNull())
+    long = long.withColumn("stage", F.regexp_extract("stage", r"^t_(.*)_s$", 1))
+    labelled = long.join(latest_run_labels(spark, root), "run_id").filter(
+        F.col("stack").isNotNull()
+    )
+    keys = ["dataset_group", "stack", "stage"]
+    stats = labelled.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("duration_s").alias("mean_s"),
+        F.stddev_samp("duration_s").alias("stddev_s"),
+    )
+    z = F.try_divide(F.col("duration_s") - F.col("mean_s"), F.col("stddev_s"))
+    return (
+        labelled.join(stats, keys)
+        .withColumn("z_score", z)
+        .filter(F.abs(F.col("z_score")) > sigmas)
+        .select("run_id", *keys, "duration_s", "n", "mean_s", "stddev_s", "z_score")
+    )

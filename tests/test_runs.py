@@ -84,3 +84,54 @@ def test_union_of_record_shapes_and_rounding(spark):
     assert u.columns == ["stack", "latency_total_s", "peak_rss_mb"]
     got = {r["stack"]: r for r in u.select("stack", round_metric("latency_total_s", 3).alias("l"), "peak_rss_mb").collect()}
     assert got["x"]["l"] == 1.062 and got["x"]["peak_rss_mb"] is None
+
+
+def test_stage_outliers_against_brute_force(spark, workdir):
+    """Outliers of built runs, checked against a direct computation in Python.
+
+    The runs are made up for the test: eleven ordinary ingest times and one slow one in
+    stack a, a copied record whose older copy names another stack, a repeated event, an
+    event without an end, an event without a run, a run without a record, a one-run
+    stack and a stack whose runs all take the same time.
+    """
+    import statistics
+
+    from ridgeline.plans.stages import runs_stage_outliers
+    from ridgeline.schemas import RUN_FILES
+
+    t0 = dt.datetime(2025, 1, 6, 12, 0, 0)
+    old, new = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    ingest = {f"a{i}": 10.0 + (i % 3) * 0.5 for i in range(11)}
+    ingest["a11"] = 100.0
+    ingest.update({"b0": 7.0, "c0": 4.0, "c1": 4.0, "c2": 4.0, "orphan": 500.0})
+    stacks = {r: r[0] for r in ingest if r != "orphan"}
+    files = [
+        (f"res/{r}.json", f'{{"run_id":"{r}","stack":"{s}","latency_total_s":1}}', new)
+        for r, s in stacks.items()
+    ]
+    files.append(("copy/a11.json", '{"run_id":"a11","stack":"b","latency_total_s":1}', old))
+    events, eid = [], 0
+    for r, d in ingest.items():
+        events.append((eid, r, "ingest", t0, t0 + dt.timedelta(seconds=d), t0))
+        eid += 1
+    events.append(events[0])
+    events.append((eid, "a0", "clean", t0, None, t0))
+    events.append((eid + 1, None, "ingest", t0, t0 + dt.timedelta(seconds=900), t0))
+    spark.createDataFrame(files, RUN_FILES).write.parquet(f"{workdir}/run_files.parquet")
+    spark.createDataFrame(events, STAGE_EVENTS).write.parquet(f"{workdir}/stage_events.parquet")
+
+    got = {
+        (r["run_id"], r["stack"], r["stage"], r["n"], round(r["z_score"], 9))
+        for r in runs_stage_outliers(spark, workdir).collect()
+    }
+    want = set()
+    for s in "abc":
+        values = {r: d for r, d in ingest.items() if stacks.get(r) == s}
+        if len(values) < 2 or statistics.stdev(values.values()) == 0:
+            continue
+        mean, sd = statistics.mean(values.values()), statistics.stdev(values.values())
+        for r, d in values.items():
+            if abs(d - mean) / sd > 3:
+                want.add((r, s, "ingest", len(values), round((d - mean) / sd, 9)))
+    assert got == want
+    assert {g[0] for g in got} == {"a11"}
