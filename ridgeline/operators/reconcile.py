@@ -42,8 +42,10 @@ def reconcile(
     approx: Sequence[str] = (),
     tol: float = 1e-6,
 ) -> DataFrame:
-    """One row per key of either side: the keys, ``status``, both sides' values and
-    ``max_abs_diff`` (largest absolute difference over the ``approx`` columns).
+    """One row per key of either side: the keys, ``status``, both sides' values,
+    ``max_abs_diff`` (largest absolute difference over the ``approx`` columns) and
+    ``left_rows`` / ``right_rows``, the number of rows with the key on each side (0 when
+    absent), so that the sides' row counts are sums over this table.
 
     Value columns come out as ``left_<col>`` and ``right_<col>``; they are null when the
     side lacks the key or has it more than once.
@@ -86,24 +88,26 @@ def reconcile(
         *[F.when(lrows == 1, F.col(f"_l_{v}")).alias(f"left_{v}") for v in values],
         *[F.when(rrows == 1, F.col(f"_r_{v}")).alias(f"right_{v}") for v in values],
         F.when(single, max_diff).cast("double").alias("max_abs_diff"),
+        F.coalesce(lrows, F.lit(0)).alias("left_rows"),
+        F.coalesce(rrows, F.lit(0)).alias("right_rows"),
     ]
     return joined.select(*out)
 
 
-def reconcile_verdict(diff: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: both sides' row counts, keys per status, the largest difference and
-    ``passed`` (equal row counts and every key a match)."""
-    rows = (
-        diff.select(F.lit("diff").alias("_side"), "status", "max_abs_diff")
-        .unionByName(left.select(F.lit("left").alias("_side")), allowMissingColumns=True)
-        .unionByName(right.select(F.lit("right").alias("_side")), allowMissingColumns=True)
-    )
-    row = rows.agg(
-        F.count_if(F.col("_side") == "left").alias("left_rows"),
-        F.count_if(F.col("_side") == "right").alias("right_rows"),
+def reconcile_verdict(diff: DataFrame) -> DataFrame:
+    """One row from the output of ``reconcile``: both sides' row counts, keys per status,
+    the largest difference and ``passed`` (equal row counts and every key a match).
+
+    Everything comes from the diff itself (row counts are sums of the per-key counts), so
+    the sides are not computed again; it is one global aggregate with a partial
+    aggregate per task.
+    """
+    row = diff.agg(
+        F.coalesce(F.sum("left_rows"), F.lit(0)).cast("bigint").alias("left_rows"),
+        F.coalesce(F.sum("right_rows"), F.lit(0)).cast("bigint").alias("right_rows"),
         *[F.count_if(F.col("status") == s).alias(f"n_{s}") for s in STATUSES],
         F.max("max_abs_diff").alias("max_abs_diff"),
-        F.count_if(F.col("_side") == "diff").alias("_keys"),
+        F.count(F.lit(1)).alias("_keys"),
     )
     passed = (F.col("left_rows") == F.col("right_rows")) & (F.col("n_match") == F.col("_keys"))
     return row.select(

@@ -45,7 +45,7 @@ def reconcile_verdict_trips(spark: SparkSession, root: str) -> DataFrame:
     """Pass or fail of the daily trip reconciliation, with counts per status."""
     left, right = _trip_sides(spark, root)
     diff = reconcile(left, right, ["day"], ["trips"], ["avg_distance", "revenue"], TOLERANCE)
-    return reconcile_verdict(diff, left, right)
+    return reconcile_verdict(diff)
 
 
 def reconcile_reviews_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,7 @@ def test_a_result_reconciles_with_itself_and_lookups_keep_rows(spark, data):
     raw = frame(spark, data)
     daily = trips_daily(clean_trips(raw))
     diff = reconcile(daily, daily, ["day"], ["trips"], ["avg_distance", "revenue"])
-    assert reconcile_verdict(diff, daily, daily).first()["passed"] is True
+    assert reconcile_verdict(diff).first()["passed"] is True
     zones = spark.createDataFrame(
         [(i, f"B{i % 5}", None if i % 7 == 0 else f"Z{i}") for i in range(1, 301)],
         "LocationID int, Borough string, Zone string",

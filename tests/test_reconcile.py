@@ -33,7 +33,13 @@ def test_every_status(spark):
 def test_verdict_fails_on_this_pair_and_passes_a_table_against_itself(spark):
     left, right = frames(spark)
     diff = reconcile(left, right, ["k"], approx=["v"])
-    v = reconcile_verdict(diff, left, right).first()
+    v = reconcile_verdict(diff).first()
     assert (v["left_rows"], v["right_rows"], v["n_match"], v["passed"]) == (8, 7, 3, False)
     same = reconcile(right, right, ["k"], approx=["v"])
-    assert reconcile_verdict(same, right, right).first()["passed"] is True
+    assert reconcile_verdict(same).first()["passed"] is True
+
+
+def test_verdict_of_two_empty_sides(spark):
+    empty = spark.createDataFrame([], "k int, v double")
+    v = reconcile_verdict(reconcile(empty, empty, ["k"], approx=["v"])).first()
+    assert (v["left_rows"], v["right_rows"], v["n_match"], v["passed"]) == (0, 0, 0, True)
