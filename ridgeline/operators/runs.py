@@ -144,11 +144,13 @@ def stage_latency(events: DataFrame) -> DataFrame:
     ``latency_total_s`` is the latest end minus the earliest start over all of the run's
     events, set-up included, so it is not the sum of the stages.
 
-    Events are hash-partitioned by run once; removing repeated rows (a hash aggregate
-    on the event's columns) and aggregating per run then need no further shuffle.
+    Repeated rows are removed by a hash aggregate on all of the event's columns, which
+    spreads a run's events over many tasks and drops copies map-side; the per-run sums
+    are then partial aggregates in each task, so a run holding a third of all events
+    ships one row per task to its final task, never its events.
     """
     cols = ["run_id", "event_id", "stage", "start_ts", "end_ts"]
-    distinct = events.select(*cols).repartition("run_id").distinct()
+    distinct = events.select(*cols).distinct()
     dur = _seconds_between(F.col("start_ts"), F.col("end_ts"))
     stage_sums = [
         F.sum(F.when((F.col("stage") == s) & F.col("end_ts").isNotNull(), dur)).alias(f"t_{s}_s")

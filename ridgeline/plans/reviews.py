@@ -142,10 +142,11 @@ def reviews_brand_ratings(spark: SparkSession, root: str) -> DataFrame:
 def reviews_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Review ids delivered on more than one row, with copies and distinct files.
 
-    Rows are hash-partitioned by review id once, so counting rows and distinct files per
-    id needs no second shuffle.
+    Both counts are aggregated in each task before any shuffle: (id, file) pairs are
+    de-duplicated map-side and copies are counted as partial sums, so an id delivered
+    on a third of all rows ships a few rows per task instead of all of its copies.
     """
-    raw = raw_reviews(spark, root).select("review_id", "source_file").repartition("review_id")
+    raw = raw_reviews(spark, root).select("review_id", "source_file")
     return (
         raw.groupBy("review_id")
         .agg(
