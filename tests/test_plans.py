@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ridgeline.plans import latency, reviews, runs, trips
+import re
+
+from ridgeline.plans import latency, reviews, runs, stages, trips
 
 
 def plan_of(df) -> str:
@@ -53,3 +55,23 @@ def test_trip_job_over_files_scans_once_and_reads_three_columns(spark, workdir):
     text = trips_daily(clean_trips(raw))._jdf.queryExecution().sparkPlan().toString()
     assert text.count("FileScan csv") == 1
     assert "ReadSchema: struct<tpep_pickup_datetime:string,trip_distance:string,total_amount:string>" in text
+
+
+def _exchanges_on(text: str, key: str) -> list[str]:
+    """The plan lines just below each exchange that hashes on ``key`` alone."""
+    lines = text.splitlines()
+    single = re.compile(rf"Exchange hashpartitioning\({key}#\d+, \d+\)")
+    return [lines[i + 1] for i, line in enumerate(lines) if single.search(line)]
+
+
+def test_hot_keys_are_shuffled_only_as_partial_aggregates(spark, data_dir):
+    """A run or review id holding a third of all rows must not send its raw rows to one
+    task: every shuffle on that id alone carries partial aggregates."""
+    root = f"{data_dir}/sf0.001"
+    for df, key in [
+        (stages.stage_latency_report(spark, root), "run_id"),
+        (reviews.reviews_duplicates(spark, root), "review_id"),
+    ]:
+        below = _exchanges_on(plan_of(df), key)
+        assert below, f"no shuffle on {key}"
+        assert all("HashAggregate" in b and "partial_" in b for b in below)
