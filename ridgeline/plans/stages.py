@@ -13,6 +13,8 @@ from ridgeline.sources.tables import read_table
 
 LATE_AFTER_S = 3600.0
 OUTLIER_SIGMAS = 3.0
+# Every stage a complete run reports, in the order a run passes through them.
+RUN_STAGES = ("setup", "ingest", "clean", "agg", "export")
 
 
 def stage_events(spark: SparkSession, root: str) -> DataFrame:
@@ -126,3 +128,46 @@ def runs_stage_outliers(
         .filter(F.abs(F.col("z_score")) > sigmas)
         .select("run_id", *keys, "duration_s", "n", "mean_s", "stddev_s", "z_score")
     )
+
+
+def stage_events_incomplete_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose stage events are incomplete, for monitoring the event feed.
+
+    Per run id: the distinct events, the stages of ``RUN_STAGES`` with no event at all
+    (``missing_stages``) and the stages with an event that has no end time
+    (``open_stages``), each as comma-separated names in stage order or null when there
+    are none; only runs with a missing or open stage are returned. Repeated deliveries of an event count once. Events without a run id cannot
+    be attributed and are left out.
+
+    One aggregation per run with a flag per stage; the flags and counts combine
+    map-side, so a run holding a third of all events ships one row per task.
+    """
+    events = (
+        stage_events(spark, root)
+        .filter(F.col("run_id").isNotNull())
+        .select("run_id", "event_id", "stage", "start_ts", "end_ts")
+        .distinct()
+    )
+    per_run = events.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        *[F.max(F.col("stage") == s).alias(f"_has_{s}") for s in RUN_STAGES],
+        *[
+            F.max((F.col("stage") == s) & F.col("end_ts").isNull()).alias(f"_open_{s}")
+            for s in RUN_STAGES
+        ],
+    )
+    missing = F.array_compact(
+        F.array(*[F.when(~F.coalesce(F.col(f"_has_{s}"), F.lit(False)), F.lit(s)) for s in RUN_STAGES])
+    )
+    open_ = F.array_compact(
+        F.array(*[F.when(F.coalesce(F.col(f"_open_{s}"), F.lit(False)), F.lit(s)) for s in RUN_STAGES])
+    )
+    def listed(stages):
+        return F.when(F.size(stages) > 0, F.concat_ws(",", stages))
+
+    return per_run.select(
+        "run_id",
+        "n_events",
+        listed(missing).alias("missing_stages"),
+        listed(open_).alias("open_stages"),
+    ).filter(F.col("missing_stages").isNotNull() | F.col("open_stages").isNotNull())

@@ -71,6 +71,7 @@ def test_hot_keys_are_shuffled_only_as_partial_aggregates(spark, data_dir):
     for df, key in [
         (stages.stage_latency_report(spark, root), "run_id"),
         (reviews.reviews_duplicates(spark, root), "review_id"),
+        (stages.stage_events_incomplete_runs(spark, root), "run_id"),
     ]:
         below = _exchanges_on(plan_of(df), key)
         assert below, f"no shuffle on {key}"

@@ -135,3 +135,38 @@ def test_stage_outliers_against_brute_force(spark, workdir):
                 want.add((r, s, "ingest", len(values), round((d - mean) / sd, 9)))
     assert got == want
     assert {g[0] for g in got} == {"a11"}
+
+
+def test_incomplete_runs_against_brute_force(spark, workdir):
+    """Made-up events: a complete run, one without export, one whose clean event lost its
+    end (and is delivered twice), one with a single open stage, and an event without a
+    run."""
+    from ridgeline.plans.stages import RUN_STAGES, stage_events_incomplete_runs
+
+    t0 = dt.datetime(2025, 1, 6, 12, 0, 0)
+    end = t0 + dt.timedelta(seconds=5)
+    plan = {
+        "full": [(s, end) for s in RUN_STAGES],
+        "no_export": [(s, end) for s in RUN_STAGES[:-1]],
+        "open_clean": [(s, None if s == "clean" else end) for s in RUN_STAGES],
+        "lonely": [("setup", None)],
+    }
+    events, eid = [], 0
+    for run, spans in plan.items():
+        for stage, stop in spans:
+            events.append((eid, run, stage, t0, stop, t0))
+            eid += 1
+    events.append(next(e for e in events if e[1] == "open_clean" and e[2] == "clean"))
+    events.append((eid, None, "setup", t0, None, t0))
+    spark.createDataFrame(events, STAGE_EVENTS).write.parquet(f"{workdir}/stage_events.parquet")
+
+    got = {tuple(r) for r in stage_events_incomplete_runs(spark, workdir).collect()}
+    want = set()
+    for run, spans in plan.items():
+        seen = {s for s, _ in spans}
+        missing = [s for s in RUN_STAGES if s not in seen]
+        open_ = [s for s in RUN_STAGES if any(st == s and e is None for st, e in spans)]
+        if missing or open_:
+            want.add((run, len(spans), ",".join(missing) or None, ",".join(open_) or None))
+    assert got == want
+    assert {g[0] for g in got} == {"no_export", "open_clean", "lonely"}
