@@ -9,42 +9,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.contamination import find_contamination
+from ridgeline.llm.columns import back, renamed, unused
+from ridgeline.llm.contamination import FOUND, find_contamination
 from ridgeline.llm.line_dedup import drop_repeated_lines
-from ridgeline.llm.near_duplicates import near_duplicates
+from ridgeline.llm.near_duplicates import one_of_each_class
 from ridgeline.llm.packing import pack_documents
 from ridgeline.llm.quality import fit_quality, score_quality
 from ridgeline.llm.queries import LEAST_QUALITY, default_tokenizer
 from ridgeline.session import fresh_path
 from ridgeline.sources.tables import read_table
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
 
 def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on all labels, rejects."""
     network = fit_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
-    return score_quality(docs, network, score="_score").where(F.col("_score") >= LEAST_QUALITY).select(*COLUMNS)
+    score = unused(docs, "score")
+    return score_quality(docs, network, score=score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Delete passages that an earlier document has, and documents of which nothing is left."""
-    left = drop_repeated_lines(docs)
-    something = (F.col("removed_lines") == 0) | (F.trim("text") != "")
-    return left.where(something).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    apart = renamed(docs, "removed_lines")
+    changed = F.col("removed_lines") > 0
+    left = drop_repeated_lines(docs.withColumnsRenamed(apart)).where(~changed | F.col("text").rlike(r"\S"))
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast("long")
+    return left.withColumn("n_chars", n_chars).drop("removed_lines").withColumnsRenamed(back(apart))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near-duplicates."""
-    first = near_duplicates(docs).where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("class_id")))
-    return docs.join(first.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return one_of_each_class(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, root, "benchmark")).where("n_hit > 0")
-    leaks = found.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    apart = renamed(docs, *FOUND.names)
+    found = find_contamination(docs.withColumnsRenamed(apart), read_table(spark, root, "benchmark"))
+    return found.where("n_hit = 0").drop(*FOUND.names).withColumnsRenamed(back(apart))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

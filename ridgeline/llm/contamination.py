@@ -14,9 +14,10 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
+from ridgeline.llm.columns import unused
 from ridgeline.llm.text import ALPHANUMERIC, utf8
 
 #: Windows of one automaton, about 100 MB; a larger benchmark takes one pass per so many.
@@ -25,7 +26,11 @@ MAX_WINDOWS = 40_000
 _NORMAL = bytes(c if ALPHANUMERIC[c] else 32 for c in bytes(range(256)).lower())
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
-SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
+#: What is added to every document, and what one scan hands on to the next.
+SPAN = T.StructType().add("start", T.LongType()).add("stop", T.LongType())
+ITEMS = T.StructField("items", T.ArrayType(T.StringType()))
+FOUND = T.StructType().add("n_words", T.LongType()).add("n_hit", T.LongType()).add(ITEMS).add("spans", T.ArrayType(SPAN))
+STATE = T.StructType().add("hits", T.ArrayType(T.LongType())).add(ITEMS)
 
 
 def normalised(text: bytes) -> str:
@@ -43,40 +48,32 @@ def windows_of(text: bytes, window: int) -> Iterator[str]:
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
-    id: str = "doc_id",
     text: str = "text",
     item: str = "item_id",
     item_text: str = "text",
     window: int = 10,
 ) -> DataFrame:
-    """Per document, the words that lie in a run of words it shares with a benchmark item.
+    """Add to each document the words that stand in a run of words it shares with an item.
 
-    A shared run has ``window`` words, or all words of a shorter item. Returns ``id``,
+    A shared run has ``window`` words, or all words of a shorter item. The new columns are
     ``n_words``, ``n_hit`` (words inside any shared run), ``items`` (ids, as text, of the
     items with a shared run; each once, sorted) and ``spans`` (start and stop characters of
-    the hit passages in the original text). Null and empty texts have no words. An item
-    without id still marks words but is not listed; items without words match nothing.
-    Repeated rows give one result each.
+    the hit passages in the original text); existing columns with these names are replaced,
+    all others stay. Null and empty texts have no words. An item without id still marks
+    words but is not listed; items without words match nothing. Repeated rows are judged
+    alike.
     """
-    found = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    found = documents.drop(*FOUND.names)
+    kept, state = [*found.schema], unused(found, "state")
     blocks = _pattern_blocks(benchmark.select(item, item_text), window)
     patterns = next(blocks, {})
     while patterns is not None:
         following = next(blocks, None)
-        fields = [found.schema["id"]]
-        if following is None:
-            fields += [
-                T.StructField("n_words", T.LongType()),
-                T.StructField("n_hit", T.LongType()),
-                T.StructField("items", T.ArrayType(T.StringType())),
-                T.StructField("spans", SPANS),
-            ]
-        else:
-            fields += [found.schema["text"], T.StructField("hits", T.ArrayType(T.LongType()))]
-            fields += [T.StructField("items", T.ArrayType(T.StringType()))]
-        found = found.mapInArrow(_scan(patterns, following is None), T.StructType(fields))
+        added = [*FOUND] if following is None else [T.StructField(state, STATE)]
+        scan = _scan(patterns, text, state, following is None)
+        found = found.mapInArrow(scan, T.StructType(kept + added))
         patterns = following
-    return found.withColumnRenamed("id", id)
+    return found
 
 
 def _pattern_blocks(items: DataFrame, window: int) -> Iterator[dict[str, list[str]]]:
@@ -92,7 +89,7 @@ def _pattern_blocks(items: DataFrame, window: int) -> Iterator[dict[str, list[st
         yield block
 
 
-def _scan(patterns: dict[str, list[str]], last: bool) -> Callable:
+def _scan(patterns: dict[str, list[str]], text: str, state: str, last: bool) -> Callable:
     """Scan texts for the patterns; the last scan sums up what all scans have found."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,13 +99,14 @@ def _scan(patterns: dict[str, list[str]], last: bool) -> Callable:
         if patterns:
             automaton.make_automaton()
         for batch in batches:
-            data, bounds = utf8(batch.column("text"))
-            earlier = [batch.column(c).to_pylist() for c in ("hits", "items") if c in batch.schema.names]
+            data, bounds = utf8(batch.column(text))
+            names = [c for c in batch.schema.names if c != state]
+            earlier = batch.column(state).to_pylist() if state in batch.schema.names else None
             rows = []
             for row in range(len(batch)):
                 raw = data[bounds[row] : bounds[row + 1]].tobytes()
                 words = normalised(raw)
-                hits, items = (earlier[0][row], set(earlier[1][row])) if earlier else ([], set())
+                hits, items = (earlier[row]["hits"], set(earlier[row]["items"])) if earlier else ([], set())
                 at = seen = 0
                 for end, (length, ids) in automaton.iter(words) if patterns else ():
                     seen += words.count(" ", at, end + 1)
@@ -117,20 +115,14 @@ def _scan(patterns: dict[str, list[str]], last: bool) -> Callable:
                     items.update(ids)
                 if last:
                     total = words.count(" ") - 1 if len(words) > 2 else 0
-                    rows.append((total, *_passages(raw, total, hits), sorted(items)))
+                    n_hit, spans = _passages(raw, total, hits)
+                    rows.append({"n_words": total, "n_hit": n_hit, "items": sorted(items), "spans": spans})
                 else:
-                    rows.append((hits, sorted(items)))
-            if last:
-                n_words, n_hit, spans, items = zip(*rows) if rows else [()] * 4
-                kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-                columns = {"n_words": pa.array(n_words, pa.int64()), "n_hit": pa.array(n_hit, pa.int64())}
-                columns |= {"items": pa.array(items, pa.list_(pa.string())), "spans": pa.array(spans, kind)}
-            else:
-                hits, items = zip(*rows) if rows else [()] * 2
-                columns = {"text": batch.column("text"), "hits": pa.array(hits, pa.list_(pa.int64()))}
-                columns |= {"items": pa.array(items, pa.list_(pa.string()))}
-            columns = {"id": batch.column("id")} | columns
-            yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
+                    rows.append({"hits": hits, "items": sorted(items)})
+            found = pa.array(rows, to_arrow_type(FOUND if last else STATE))
+            added = dict(zip(FOUND.names, found.flatten())) if last else {state: found}
+            arrays = [*batch.select(names).columns, *added.values()]
+            yield pa.RecordBatch.from_arrays(arrays, [*names, *added])
 
     return run
 

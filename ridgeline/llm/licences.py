@@ -137,13 +137,13 @@ def match_notices(
             lambda piece: F.struct(F.array_max(cosines(terms(piece))).alias("best"), piece.alias("notice")),
         )
     )
-    good = F.col("_best.best.similarity") >= threshold
-    kept = [c for c in documents.columns if c not in ("licence", "similarity", "notice")]
-    return documents.withColumn("_best", best).select(
-        *kept,
-        F.when(good, F.col("_best.best.licence")).alias("licence"),
-        F.when(good, F.col("_best.best.similarity")).alias("similarity"),
-        F.when(good, F.col("_best.notice")).alias("notice"),
+    good = F.col("found.best.similarity") >= threshold
+    kept = documents.drop("licence", "similarity", "notice")
+    return kept.select(F.struct("*").alias("row"), best.alias("found")).select(
+        "row.*",
+        F.when(good, F.col("found.best.licence")).alias("licence"),
+        F.when(good, F.col("found.best.similarity")).alias("similarity"),
+        F.when(good, F.col("found.notice")).alias("notice"),
     )
 
 

@@ -119,16 +119,17 @@ def drop_repeated_lines(
     number of deleted lines. Rows equal in id and text count as one document and are treated
     alike. Null and empty texts stay as they are.
     """
-    spans = repeated_lines(documents, id, text, min_words)
-    spans = spans.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    match = F.col(id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+    spans = repeated_lines(documents, id, text, min_words).withColumnsRenamed({"id": "_id", "text_hash": "_hash"})
+    rows = documents.drop("removed_lines").select(
+        F.struct("*").alias("row"), F.col(id).alias("id"), F.xxhash64(text).alias("text_hash")
+    )
+    match = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     without = F.pandas_udf(_without, "struct<text: string, removed: bigint>")
-    cut = without(F.when(F.col("_spans").isNotNull(), F.col(text)), F.col("_spans"))
-    kept = [c for c in documents.columns if c != "removed_lines"]
+    whole = F.col("row")[text]
+    left = F.when(F.col("spans").isNull(), whole).otherwise(F.col("cut.text"))
     return (
-        documents.select(kept)
-        .join(spans, match, "left")
-        .withColumn("_cut", cut)
-        .withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.col("_cut.text")))
-        .select(*kept, F.col("_cut.removed").alias("removed_lines"))
+        rows.join(spans, match, "left")
+        .withColumn("cut", without(F.when(F.col("spans").isNotNull(), whole), F.col("spans")))
+        .select(F.col("row").withField(text, left).alias("row"), F.col("cut.removed").alias("removed_lines"))
+        .select("row.*", "removed_lines")
     )

@@ -35,9 +35,9 @@ def banding(threshold: float, recall: float, most_hashes: int = 128) -> tuple[in
     """
     for rows in range(most_hashes, 0, -1):
         agree = min(threshold**rows, 1 - 1e-12)
-        bands = int(np.ceil(np.log(1 - recall) / np.log(1 - agree)))
+        bands = np.ceil(np.log(1 - recall) / np.log1p(-agree))
         if bands * rows <= most_hashes:
-            return max(bands, 1), rows
+            return max(int(bands), 1), rows
     raise ValueError(f"{most_hashes} hashes cannot reach a recall of {recall} at {threshold}")
 
 
@@ -58,10 +58,47 @@ def near_duplicates(
     ones, have no links and are classes of their own. ``id`` must be a number; rows without
     id may have links, but name no class. Repeated rows count as equal texts.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
+    source = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("node"))
+    found = _linked_texts(source, n, threshold, recall).select("node", "class_id", "n_links")
+    return source.select("id", "node").join(found, "node", "left").select(
+        F.col("id").alias(id),
+        F.coalesce("class_id", "id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+
+
+def one_of_each_class(
+    documents: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    n: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.999,
+) -> DataFrame:
+    """The rows of ``documents`` without near-duplicates: one of each class stays.
+
+    Classes are those of ``near_duplicates``. The row with the smallest id stays, one without
+    id only where no row of the class has one. Rows equal in id and text count as one
+    document, also those without words; else texts without words all stay.
+    """
+    key = F.xxhash64(id, text).alias("key")
+    rows = documents.select(F.struct("*").alias("row"), key)
+    source = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("node"), key)
+    found = _linked_texts(source, n, threshold, recall).select("node", "first")
+    is_first = (F.col("first.node") == F.col("node")) & F.col("first.id").eqNullSafe(F.col("id"))
+    kept = source.select("id", "node", "key").join(found, "node", "left").where(F.col("first").isNull() | is_first)
+    # the join has brought equal keys together, so dropping copies shuffles nothing
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+
+
+def _linked_texts(source: DataFrame, n: int, threshold: float, recall: float) -> DataFrame:
+    """Hash of each text with links or copies: ``node``, ``class_id``, ``first``, ``n_links``.
+
+    ``source`` has ``id``, ``text`` and its hash ``node``. ``first`` is the class's first
+    document by id, as struct of ``id`` and ``node``.
+    """
+    ensure_checkpoint_dir(source.sparkSession)
     bands, rows = banding(threshold, recall)
-    source = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    source = source.withColumn("node", F.xxhash64("text"))
     signed = source.select("id", "node", "text").mapInArrow(
         _signatures(n, bands, rows), T.StructType([source.schema["id"], *_NODE_BANDS])
     )
@@ -118,14 +155,13 @@ def near_duplicates(
         .withColumn("root", F.coalesce("root", "node"))
     )
     # a root that others point to has no row of its own in roots
-    classes = linked.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    found = linked.join(classes, "root").select(
-        F.col("node"), "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    )
-    return source.select("id", "node").join(found, "node", "left").select(
-        F.col("id").alias(id),
-        F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    named = F.struct(F.col("first_id").isNull().alias("nameless"), F.col("first_id").alias("id"), "node")
+    classes = linked.groupBy("root").agg(F.min(named).alias("first"))
+    return linked.join(classes, "root").select(
+        "node",
+        F.col("first.id").alias("class_id"),
+        "first",
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
 
 

@@ -183,9 +183,9 @@ def score_quality(
     Null and empty texts get the score of a text without bytes. All other columns stay; an
     existing column named ``score`` is replaced.
     """
-    kept = [c for c in documents.columns if c != score]
-    schema = T.StructType([documents.schema[c] for c in kept] + [T.StructField(score, T.DoubleType())])
-    return documents.select(kept).mapInArrow(_scorer(network, text, score), schema)
+    kept = documents.drop(score)
+    schema = T.StructType([*kept.schema, T.StructField(score, T.DoubleType())])
+    return kept.mapInArrow(_scorer(network, text, score), schema)
 
 
 def _scorer(network: Network, text: str, score: str) -> Callable:

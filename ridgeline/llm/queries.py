@@ -125,7 +125,8 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document stands in benchmark items, and in which."""
-    found = find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    found = find_contamination(documents, read_table(spark, root, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",

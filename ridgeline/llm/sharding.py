@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from ridgeline.llm.columns import unused
+
 #: Parts of a shard that are numbered on their own. Their counts, at most this many per
 #: shard, are the only thing that is broadcast.
 PARTS = 1024
@@ -44,24 +46,24 @@ def assign_shards(
     other columns (maps aside), and wholly equal rows are interchangeable. Existing columns with the
     names of the new ones are replaced. An empty table stays empty.
     """
-    kept = [c for c in rows.columns if c not in ("shard", "slot", "grown_shard")]
-    part = F.pmod(F.xxhash64(F.col(key), F.lit("part")), F.lit(PARTS)).cast("int")
+    rows = rows.drop("shard", "slot", "grown_shard")
+    part, start, rank = (unused(rows, name) for name in ("part", "start", "rank"))
     placed = rows.select(
-        *kept,
+        "*",
         shard_of(key, weights).alias("shard"),
         shard_of(key, [*weights, new_weight]).alias("grown_shard"),
-        part.alias("_part"),
+        F.pmod(F.xxhash64(F.col(key), F.lit("part")), F.lit(PARTS)).cast("int").alias(part),
     )
-    before = W.partitionBy("shard").orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
+    before = W.partitionBy("shard").orderBy(part).rowsBetween(W.unboundedPreceding, -1)
     starts = (
-        placed.groupBy("shard", "_part")
-        .count()
-        .select("shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+        placed.groupBy("shard", part)
+        .agg(F.count("*").alias("rows"))
+        .select("shard", part, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias(start))
     )
-    order = [key] + [c for c, kind in rows.dtypes if c in kept and c != key and "map<" not in kind]
-    within = W.partitionBy("shard", "_part").orderBy(*order)
+    order = [key] + [c for c, kind in rows.dtypes if c != key and "map<" not in kind]
+    within = W.partitionBy("shard", part).orderBy(*order)
     return (
-        placed.withColumn("_rank", F.row_number().over(within))
-        .join(F.broadcast(starts), ["shard", "_part"])
-        .select(*kept, "shard", (F.col("_start") + F.col("_rank") - 1).alias("slot"), "grown_shard")
+        placed.withColumn(rank, F.row_number().over(within))
+        .join(F.broadcast(starts), ["shard", part])
+        .select(*rows.columns, "shard", (F.col(start) + F.col(rank) - 1).alias("slot"), "grown_shard")
     )

@@ -57,7 +57,7 @@ def path_templates(
     paths = (
         pages.groupBy("host", "path")
         .agg(F.count_if("good").alias("good"), F.count("good").alias("labelled"))
-        .withColumn("segments", F.split(F.ltrim(F.lit("/"), F.col("path")), "/", -1))
+        .withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/", -1))
         .withColumn("template", F.lit(""))
         .checkpoint()
     )
