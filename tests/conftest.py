@@ -39,10 +39,3 @@ def data_dir() -> str:
 def workdir():
     """A fresh scratch folder for files a test writes."""
     return tempfile.mkdtemp(prefix="ridgeline-test-")
-
-
-def rows(df, *cols):
-    """Rows of ``df`` as sorted tuples (nulls first), for order-free comparison."""
-    cols = cols or tuple(df.columns)
-    out = [tuple(r[c] for c in cols) for r in df.collect()]
-    return sorted(out, key=lambda t: tuple((v is not None, str(v)) for v in t))

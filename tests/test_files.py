@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from conftest import rows
+from frames import rows
 from ridgeline.plans import trips as plan
 from ridgeline.sinks.files import write_csv_split, write_runs_json
 from ridgeline.sources import files

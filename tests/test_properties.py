@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frames import rows
 from ridgeline.operators.cleaning import clean_trips, quarantine_trips
 from ridgeline.operators.enrich import enrich_zones
 from ridgeline.operators.inference import strict_trips

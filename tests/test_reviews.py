@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import rows
+from frames import rows
 from ridgeline.operators.cleaning import clean_reviews, quarantine_reviews
 from ridgeline.operators.enrich import DuplicateKeyError, enrich_products
 from ridgeline.operators.kpis import reviews_daily

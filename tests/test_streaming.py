@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import rows
+from frames import rows
 from ridgeline.operators.cleaning import clean_reviews, clean_trips
 from ridgeline.operators.kpis import reviews_daily, trips_daily
 from ridgeline.schemas import REVIEWS_RAW

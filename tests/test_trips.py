@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frames import rows
 from ridgeline.operators.cleaning import clean_trips, quarantine_trips
 from ridgeline.operators.enrich import DuplicateKeyError, enrich_zones
 from ridgeline.operators.kpis import trips_daily
