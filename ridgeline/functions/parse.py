@@ -63,23 +63,6 @@ def try_int(c: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
-def try_bigint(c: Column | str) -> Column:
-    """Integer text, surrounding blanks ignored, to a 64-bit integer."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
-
-
-def is_non_finite_text(c: Column | str) -> Column:
-    """True for NaN or infinity written as text, in any case and with an optional sign."""
-    return F.coalesce(blank_to_null(c).rlike(NON_FINITE_PATTERN), F.lit(False))
-
-
-def finite(c: Column | str) -> Column:
-    """The value, or null when it is NaN or infinite."""
-    x = _col(c)
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
-
-
 def day_bucket(ts: Column | str) -> Column:
     """Midnight of the timestamp's calendar day, still as a zone-less timestamp."""
     return _col(ts).cast("date").cast("timestamp_ntz")
@@ -96,8 +79,14 @@ def month_text(c: Column | str) -> Column:
 
 
 def path_segment(path: Column | str, index: int) -> Column:
-    """The 1-based ``index``-th segment of a '/'-separated relative path."""
-    return F.element_at(F.split(_col(path), "/"), index)
+    """The 1-based ``index``-th segment of a '/'-separated relative path, null if it is shorter."""
+    return F.try_element_at(F.split(_col(path), "/"), F.lit(index))
+
+
+def wall_clock_seconds(ts: Column | str) -> Column:
+    """Seconds of a zone-less timestamp since 1970, as if no clock was ever changed."""
+    t = _col(ts)
+    return F.unix_date(t.cast("date")) * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60 + F.second(t)
 
 
 def exact_sum(c: Column | str) -> Column:
@@ -105,12 +94,16 @@ def exact_sum(c: Column | str) -> Column:
 
     A double sum changes with the order in which partitions are combined; summing the
     values as decimal(38, 8) and converting once at the end gives the same double every
-    time. Values of 1e30 or more overflow and raise instead of silently losing digits.
+    time. A group with a value or a sum too large for that type, from 1e30 on, gets a plain
+    double sum.
     """
-    return F.sum(_col(c).cast("decimal(38,8)")).cast("double")
+    x = _col(c)
+    decimals = x.try_cast("decimal(38,8)")
+    exact = F.when(F.count(x) == F.count(decimals), F.try_sum(decimals).cast("double"))
+    return F.coalesce(exact, F.sum(x))
 
 
 def exact_avg(c: Column | str) -> Column:
     """Mean of the non-null values, from an order-independent decimal sum; null when none."""
     x = _col(c)
-    return F.try_divide(F.sum(x.cast("decimal(38,8)")).cast("double"), F.count(x))
+    return F.try_divide(exact_sum(x), F.count(x))

@@ -77,6 +77,23 @@ def typed_by(kind: str, c: str) -> Column:
     return F.col(c)
 
 
+def with_sampled_types(raw: DataFrame, sample_rows: int) -> DataFrame:
+    """Types every text column by its first ``sample_rows`` rows, losing no later value.
+
+    One pass over all rows then counts the values that do not fit; only the types of columns
+    that have such values are inferred again, from every row. One row per column reaches the
+    driver.
+    """
+    kinds = {r["column_name"]: r["inferred_type"] for r in infer_types(raw.limit(sample_rows)).collect()}
+    misfits = raw.agg(
+        *[F.count_if(blank_to_null(c).isNotNull() & typed_by(kind, c).isNull()).alias(c) for c, kind in kinds.items()]
+    ).first()
+    again = [c for c in kinds if misfits[c]]
+    if again:
+        kinds |= {r["column_name"]: r["inferred_type"] for r in infer_types(raw.select(*again)).collect()}
+    return raw.select(*[typed_by(kind, c).alias(c) for c, kind in kinds.items()])
+
+
 # Fixed schema of the strict trip reader: column -> type.
 STRICT_TRIP_TYPES = {
     "VendorID": "int",

@@ -46,14 +46,22 @@ def with_document(files: DataFrame) -> DataFrame:
     """Adds ``_doc`` (the parsed document, null when invalid) and ``_keys`` (top-level
     keys, null unless the document is an object).
 
-    Bare NaN and Infinity values are read as null numbers, so such a file still parses.
+    The parser stops behind the first document, so each text is parsed as the only element
+    of a list; text behind the document makes it invalid. Bare NaN and Infinity values,
+    which the parser refuses, are read as null numbers; a text that parses is left as it is.
     """
-    text = F.regexp_replace("content", NON_FINITE_JSON, "$1null")
-    return files.withColumn("_text", text).select(
-        "*",
-        F.try_parse_json("_text").alias("_doc"),
-        F.json_object_keys("_text").alias("_keys"),
-    ).drop("_text")
+    whole = F.concat(F.lit("["), F.col("content"), F.lit("]"))
+    finite = F.regexp_replace(whole, NON_FINITE_JSON, "$1null")
+    text = F.when(F.try_parse_json(whole).isNotNull(), whole).otherwise(finite)
+    listed = files.withColumn("_text", text).withColumn("_list", F.try_parse_json("_text"))
+    alone = F.try_variant_get("_list", "$[1]", "variant").isNull()
+    doc = F.when(alone, F.try_variant_get("_list", "$[0]", "variant"))
+    inner = F.expr("substr(_text, 2, length(_text) - 2)")
+    return (
+        listed.withColumn("_doc", doc)
+        .withColumn("_keys", F.when(F.col("_doc").isNotNull(), F.json_object_keys(inner)))
+        .drop("_text", "_list")
+    )
 
 
 def _has_key(name: str) -> Column:

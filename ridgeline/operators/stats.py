@@ -116,7 +116,6 @@ def trim_outliers(
     by: Sequence[str],
     k: float = 3.0,
     min_values: int = 3,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Repeatedly drops values farther than ``k`` sample deviations from the mean, per
     group, until a round drops nothing or fewer than ``min_values`` remain.
@@ -132,7 +131,7 @@ def trim_outliers(
     cur = df.select(*by, F.col(value).alias("_x")).withColumn("_kept", F.lit(True))
     cur = cur.checkpoint(eager=True)
     rounds = None
-    for _ in range(max_rounds):
+    while True:
         stats = cur.filter("_kept").groupBy(*by).agg(
             F.count(F.lit(1)).alias("_n"),
             F.avg("_x").alias("_m"),

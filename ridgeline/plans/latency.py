@@ -80,7 +80,7 @@ def compare_stacks(spark: SparkSession, root: str) -> DataFrame:
     )
     ma, mb = F.col("mean_a"), F.col("mean_b")
     faster = F.when(ma < mb, F.lit(ARM_A)).when(mb < ma, F.lit(ARM_B))
-    speedup = F.when(ma != mb, F.greatest(ma, mb) / F.least(ma, mb))
+    speedup = F.when(ma != mb, F.try_divide(F.greatest(ma, mb), F.least(ma, mb)))
     return joined.select(
         "dataset_group",
         "n_a",
@@ -117,7 +117,7 @@ def stage_time_shares(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         *[F.avg(f"t_{st}_s").alias(f"mean_{st}_s") for st in SHARE_STAGES],
         *[
-            (F.sum(f"t_{st}_s") / F.sum(VALUE)).alias(f"share_{st}")
+            F.try_divide(F.sum(f"t_{st}_s"), F.sum(VALUE)).alias(f"share_{st}")
             for st in SHARE_STAGES
         ],
     )

@@ -11,7 +11,7 @@ from ridgeline.operators.kpis import reviews_daily, reviews_monthly
 from ridgeline.operators.ranking import top_k_per_group
 from ridgeline.schemas import REVIEWS_DAILY
 from ridgeline.session import ensure_checkpoint_dir, fresh_path
-from ridgeline.sinks.files import write_partitioned
+from ridgeline.sinks.files import category_of_folder, write_by_category
 from ridgeline.sources.tables import read_table
 
 DAILY_COLUMNS = ["day", "category", "n_reviews", "avg_rating", "p_verified", "y", "m"]
@@ -58,15 +58,14 @@ def reviews_etl(raw: DataFrame, out: str, mode: str = "overwrite") -> dict[str,
     clean = clean_reviews(raw).observe(seen["clean"], F.count(F.lit(1)).alias("rows"))
     daily = reviews_daily(clean).select(*DAILY_COLUMNS)
     daily = daily.observe(seen["daily"], F.count(F.lit(1)).alias("rows"))
-    write_partitioned(
-        daily, out, ("y", "m", "category"), mode=mode, sort_by=("day",), layout="cluster"
-    )
+    write_by_category(daily, out, mode)
     return {f"{k}_rows": v.get["rows"] for k, v in seen.items()}
 
 
 def read_reviews_daily(spark: SparkSession, path: str) -> DataFrame:
     """Daily review KPIs read back, partition values kept as text."""
-    return spark.read.schema(REVIEWS_DAILY).parquet(path).select(*DAILY_COLUMNS)
+    daily = spark.read.schema(REVIEWS_DAILY).parquet(path)
+    return daily.withColumn("category", category_of_folder()).select(*DAILY_COLUMNS)
 
 
 def reviews_daily_etl(spark: SparkSession, root: str) -> DataFrame:
@@ -206,17 +205,21 @@ def reviews_dedup_merge(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(MERGED_SCHEMA).parquet(target)
 
 
-def read_review_files(spark: SparkSession, root: str, pairs=None) -> DataFrame:
+def read_review_files(spark: SparkSession, root: str, pairs=None, multiline: bool = True) -> DataFrame:
     """Raw review TSV files under ``root`` (laid out ``category/YYYY/*``) as text, with
     ``source_file``; only the chosen (category, year) folders when ``pairs`` is given.
-    Fails on a missing folder."""
+    Quoted empty fields are empty text, unquoted ones null. ``multiline`` allows line breaks
+    in quoted fields; without it, large files are read by several tasks. Fails on a missing
+    folder."""
     from ridgeline.sources.files import csv_scan_multi, reviews_scan_partitions, with_relative_path
     from ridgeline.schemas import REVIEW_RAW_COLUMNS
 
+    options = {"nullValue": "\\N"}
     if pairs is not None:
-        return reviews_scan_partitions(spark, root, pairs).select(*REVIEW_RAW_COLUMNS, "source_file")
+        raw = reviews_scan_partitions(spark, root, pairs, multiLine=multiline, **options)
+        return raw.select(*REVIEW_RAW_COLUMNS, "source_file")
     raw = csv_scan_multi(
-        spark, root, sep="\t", glob="*.tsv", multiline=True, columns=REVIEW_RAW_COLUMNS, recursive=True
+        spark, root, "\t", "*.tsv", multiline=multiline, columns=REVIEW_RAW_COLUMNS, recursive=True, **options
     )
     return with_relative_path(raw, root).select(*REVIEW_RAW_COLUMNS, "source_file")
 

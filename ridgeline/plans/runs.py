@@ -21,6 +21,7 @@ from ridgeline.operators.runs import (
 from ridgeline.schemas import RUN_MEASURES, RUNS
 from ridgeline.session import ensure_checkpoint_dir, fresh_path
 from ridgeline.sinks.files import write_csv, write_csv_split, write_runs_json
+from ridgeline.sources.files import json_scan_recursive
 from ridgeline.sources.tables import read_table
 
 
@@ -146,12 +147,18 @@ def runs_report_job(runs: DataFrame, out: str) -> dict[str, str]:
     return paths
 
 
+def runs_report_from_folder(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """The run reports straight from a folder tree of JSON result files."""
+    return runs_report_job(parse_runs(json_scan_recursive(spark, folder)), out)
+
+
 def runs_report(spark: SparkSession, root: str) -> DataFrame:
     """Whole run-log job: writes the four CSV reports and returns the numbered summary."""
     out = fresh_path(spark, "runs_report")
-    runs = runs_parse(spark, root)
+    ensure_checkpoint_dir(spark)
+    runs = runs_parse(spark, root).select(*SUMMARY_COLUMNS).checkpoint()  # parsed once for all reports
     runs_report_job(runs, out)
-    numbered = sorted_row_numbers(runs.select(*SUMMARY_COLUMNS), sort_order())
+    numbered = sorted_row_numbers(runs, sort_order())
     return numbered.select("row_no", *SUMMARY_COLUMNS)
 
 

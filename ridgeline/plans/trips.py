@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridgeline.functions.parse import (
     day_bucket,
@@ -18,6 +19,7 @@ from ridgeline.functions.parse import (
     exact_sum,
     month_text,
     path_segment,
+    wall_clock_seconds,
     year_text,
 )
 from ridgeline.operators.cleaning import (
@@ -28,7 +30,7 @@ from ridgeline.operators.cleaning import (
     trips_typed,
 )
 from ridgeline.operators.enrich import enrich_zones
-from ridgeline.operators.inference import infer_types, strict_trips, typed_by
+from ridgeline.operators.inference import infer_types, strict_trips, with_sampled_types
 from ridgeline.operators.kpis import trips_daily, trips_monthly, with_year_month
 from ridgeline.operators.quantiles import approx_quantiles, exact_quantiles
 from ridgeline.schemas import TRIP_RAW_COLUMNS, TRIPS_DAILY
@@ -105,12 +107,13 @@ def trips_clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_trips(raw_trips(spark, root))
 
 
-def split_clean_and_quarantine(raw: DataFrame, out: str) -> tuple[str, str]:
+def split_clean_and_quarantine(raw: DataFrame, out: str) -> StructType:
     """Writes clean rows and quarantined rows beside each other in one pass.
 
     Every raw row is typed once and tagged with its outcome; one partitioned write puts
     clean rows under ``outcome=clean`` (typed columns, prefixed ``clean_``) and dropped
-    rows under ``outcome=quarantine`` (raw text and reason). Returns both folders.
+    rows under ``outcome=quarantine`` (raw text and reason). Returns the schema to read
+    ``out`` with; filter ``outcome`` to read one folder, which may be missing if empty.
     """
     typed = trip_typed_columns()
     tagged = raw.select(
@@ -127,15 +130,16 @@ def split_clean_and_quarantine(raw: DataFrame, out: str) -> tuple[str, str]:
         F.when(kept, "clean").otherwise("quarantine").alias("outcome"),
     )
     rows.write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return f"{out}/outcome=clean", f"{out}/outcome=quarantine"
+    return rows.schema
 
 
 def trips_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Raw trip rows that cleaning drops, with the first failed rule, written beside the
     clean rows and read back."""
     out = fresh_path(spark, "trips_split")
-    _, quarantine_dir = split_clean_and_quarantine(raw_trips(spark, root), out)
-    return spark.read.parquet(quarantine_dir).select(*TRIP_RAW_COLUMNS, "source_file", "reason")
+    schema = split_clean_and_quarantine(raw_trips(spark, root), out)
+    dropped = spark.read.schema(schema).parquet(out).where("outcome = 'quarantine'")
+    return dropped.select(*TRIP_RAW_COLUMNS, "source_file", "reason")
 
 
 def trips_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +280,7 @@ def _durations(spark: SparkSession, root: str) -> DataFrame:
     clean = trips_clean(spark, root).filter(
         F.col("dropoff_ts").isNotNull() & (F.col("dropoff_ts") >= F.col("pickup_ts"))
     )
-    seconds = F.timestamp_diff("SECOND", "pickup_ts", "dropoff_ts")
+    seconds = wall_clock_seconds("dropoff_ts") - wall_clock_seconds("pickup_ts")
     return clean.select(
         year_text("pickup_ts").alias("y"),
         month_text("pickup_ts").alias("m"),
@@ -454,19 +458,10 @@ def trips_infer_schema(spark: SparkSession, root: str) -> DataFrame:
 SAMPLE_ROWS = 200_000
 
 
-def read_with_sampled_types(raw: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Infers column types from the first ``sample_rows`` rows, then types every row.
-
-    Only the per-column result of the sample (one row per column) reaches the driver.
-    Values that do not fit the sampled type read as null.
-    """
-    sampled = infer_types(raw.limit(sample_rows)).collect()
-    return raw.select(*[typed_by(r["inferred_type"], r["column_name"]).alias(r["column_name"]) for r in sampled])
-
-
 def trips_infer_schema_sampled(spark: SparkSession, root: str) -> DataFrame:
-    """All raw trip rows typed with the types inferred from the first 200,000 rows."""
-    return read_with_sampled_types(raw_trips(spark, root))
+    """All raw trip rows with types inferred from the first 200,000, widened where a later
+    value does not fit."""
+    return with_sampled_types(raw_trips(spark, root), SAMPLE_ROWS)
 
 
 # --- month-by-month runs -------------------------------------------------------------

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # hundred partition folders, and more tasks than folders would only be empty tasks.
 CLUSTER_WRITE_TASKS = 256
 
+# A header row, and text as it is: Spark would trim blanks at both ends.
+CSV_REPORT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_partitioned(
     df: DataFrame,
@@ -49,9 +52,8 @@ def write_partitioned(
         out = df.hint("rebalance", *by)
     out = out.sortWithinPartitions(*by, *sort_by)
     writer = out.write.mode(mode).option("compression", "snappy").partitionBy(*by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    # named in both cases, so that a session's own default never decides what is replaced
+    writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
 
 def write_single(df: DataFrame, path: str, sort_by: Sequence[str] = ("day",)) -> None:
@@ -76,7 +78,7 @@ def write_csv(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
     not for row-level tables.
     """
     out = df.orderBy(*sort_by) if sort_by else df
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    out.coalesce(1).write.mode("overwrite").options(**CSV_REPORT).csv(path)
 
 
 def write_csv_split(
@@ -96,7 +98,7 @@ def write_csv_split(
         path = f"{root.rstrip('/')}/{name.format(value=value)}"
         part = df.filter(F.col(by) == value)
         out = part.orderBy(*sort_by) if sort_by else part
-        out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        out.coalesce(1).write.mode("overwrite").options(**CSV_REPORT).csv(path)
         paths[value] = path
     return paths
 
@@ -111,11 +113,23 @@ def write_runs_json(runs: DataFrame, root: str, folder_column: str = "run_folder
         .repartition(folder_column)
         .write.mode("append")
         .option("ignoreNullFields", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .partitionBy(folder_column)
         .json(root)
     )
 
 
 def write_by_category(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Daily review KPIs as Parquet partitioned by ``y``, ``m`` and ``category``."""
+    """Daily review KPIs as Parquet partitioned by ``y``, ``m`` and ``category``.
+
+    A partition folder cannot tell empty text from null, so empty text is stored as ``=``
+    and text of nothing but ``=`` gets one more; ``category_of_folder`` undoes that.
+    """
+    name = F.when(F.col("category").rlike("^=*$"), F.concat("category", F.lit("="))).otherwise(F.col("category"))
+    df = df.withColumn("category", name)
     write_partitioned(df, path, ("y", "m", "category"), mode=mode, sort_by=("day",), layout="cluster")
+
+
+def category_of_folder(name: str = "category") -> Column:
+    """The category text that ``write_by_category`` stored under a folder name."""
+    return F.when(F.col(name).rlike("^=+$"), F.expr(f"substr({name}, 2)")).otherwise(F.col(name))

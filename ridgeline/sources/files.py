@@ -13,7 +13,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ridgeline.functions.parse import path_segment
 
@@ -45,7 +44,7 @@ def csv_scan_multi(
 
     Duplicate rows are kept. Header names are checked against the first file
     (``enforceSchema`` off), so a file with reordered or renamed columns fails the read
-    instead of silently swapping values. A missing folder raises; with
+    instead of silently swapping values. A missing folder, or no such file in any, raises; with
     ``ignore_missing`` files that vanish after listing are skipped. Quoted fields follow
     RFC 4180 (a quote inside is doubled). ``multiline`` allows line breaks inside quoted
     fields, at the price of reading each file in one task instead of in splits.
@@ -70,7 +69,10 @@ def csv_scan_multi(
         reader = reader.schema(", ".join(f"`{c}` string" for c in columns))
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.csv(_as_list(paths))
+    found = reader.csv(_as_list(paths))
+    if not found.inputFiles():
+        raise FileNotFoundError(f"no {glob} file in {', '.join(_as_list(paths))}")
+    return found
 
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:/*"
@@ -85,7 +87,9 @@ def _normalised_root(root: str) -> str:
 def with_relative_path(df: DataFrame, root: str, name: str = "source_file") -> DataFrame:
     """Adds the path of each row's file relative to ``root``, with '/' separators."""
     base = _normalised_root(root)
-    full = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "/")
+    # Spark gives the path as a URI, in which blanks and other characters are escaped
+    path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
+    full = F.regexp_replace(path, _SCHEME, "/")
     rel = F.when(full.startswith(base), F.substring(full, len(base) + 1, 1 << 30))
     return df.withColumn(name, rel)
 
@@ -220,19 +224,6 @@ def summary_scan(spark: SparkSession, path: str, numeric: Sequence[str]) -> Data
     )
 
 
-def csv_scan_typed(
-    spark: SparkSession, paths: str | Iterable[str], schema: StructType, sep: str = ","
-) -> DataFrame:
-    """CSV files read under a fixed schema (header skipped, names from ``schema``)."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("enforceSchema", True)
-        .csv(_as_list(paths))
-    )
-
-
 def csv_skip_malformed(
     spark: SparkSession, paths: str | Iterable[str], fields: Sequence[tuple[str, str]], sep: str = ","
 ) -> tuple[DataFrame, DataFrame]:
@@ -290,13 +281,8 @@ def csv_scan_infer(spark: SparkSession, paths: str | Iterable[str], sep: str = "
 def csv_scan_sampled(
     spark: SparkSession, paths: str | Iterable[str], sample_rows: int = 200_000, sep: str = ","
 ) -> DataFrame:
-    """CSV files typed with the column types inferred from their first ``sample_rows``
-    rows; values that do not fit the sampled type read as null.
-
-    The sample is a bounded read; only the per-column result reaches the driver.
-    """
-    from ridgeline.operators.inference import infer_types, typed_by
+    """CSV files with column types inferred from their first ``sample_rows`` rows, and from
+    all rows where a later value does not fit (see ``with_sampled_types``)."""
+    from ridgeline.operators.inference import with_sampled_types
 
-    text = csv_scan_multi(spark, paths, sep=sep)
-    kinds = infer_types(text.limit(sample_rows)).collect()
-    return text.select(*[typed_by(r["inferred_type"], r["column_name"]).alias(r["column_name"]) for r in kinds])
+    return with_sampled_types(csv_scan_multi(spark, paths, sep=sep), sample_rows)

@@ -126,11 +126,11 @@ def test_spark_inference_reads_times_as_wall_clock(spark, workdir):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-def test_sampled_inference_types_all_rows_by_the_first_ones(spark, workdir):
+def test_sampled_inference_widens_for_later_values(spark, workdir):
     write(f"{workdir}/s/a.csv", "n,v\n1,2\n2,3\n3,oops\n")
     df = files.csv_scan_sampled(spark, f"{workdir}/s", sample_rows=2)
-    assert dict(df.dtypes) == {"n": "int", "v": "int"}
-    assert rows(df) == [(1, 2), (2, 3), (3, None)]
+    assert dict(df.dtypes) == {"n": "int", "v": "string"}
+    assert rows(df) == [(1, "2"), (2, "3"), (3, "oops")]
 
 
 def test_single_file_export_writes_one_sorted_file(spark, workdir):

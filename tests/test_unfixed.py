@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 
+from ridgeline.operators.inference import with_sampled_types
 from ridgeline.plans import latency, runs, trips
 
 
@@ -112,15 +113,14 @@ def test_stamped_runs_on_built_files(spark, workdir):
     assert {r["source_file"] for r in stamped} == {"r/1.json", "r/2.json", "r/3.json", "r/4.json", "r/5.json", "r/10.json"}
 
 
-def test_sampled_inference_on_built_rows_keeps_the_sampled_type(spark, workdir):
+def test_sampled_types_widen_for_a_later_value(spark):
     from ridgeline.schemas import TRIPS_RAW
 
     rows_ = [("1", "2016-01-01 00:00:00", None, "2", "1.5", " 7", "abc", "3.0", "f.csv")] * 3
     rows_.append(("x", "n/a", "", "", "", "", "", "", "f.csv"))
     df = spark.createDataFrame(rows_, TRIPS_RAW).coalesce(1)
-    typed = trips.read_with_sampled_types(df, sample_rows=3)
+    typed = with_sampled_types(df, sample_rows=3)
     kinds = dict(typed.dtypes)
-    assert kinds["VendorID"] == "int" and kinds["tpep_pickup_datetime"] == "timestamp_ntz"
-    assert kinds["DOLocationID"] == "string" and kinds["tpep_dropoff_datetime"] == "string"
-    assert typed.count() == 4
-    assert typed.filter("VendorID IS NULL").count() == 1
+    assert kinds["VendorID"] == "string" and kinds["tpep_pickup_datetime"] == "string"
+    assert kinds["passenger_count"] == "int" and kinds["total_amount"] == "double"
+    assert [r.VendorID for r in typed.orderBy("VendorID").collect()] == ["1", "1", "1", "x"]
