@@ -21,8 +21,10 @@ from ridgeline.llm.components import components
 from ridgeline.llm.text import ALPHANUMERIC, blocks, mix, shingles, words
 from ridgeline.session import ensure_checkpoint_dir
 
-#: Nodes of a bucket that are compared at once with as many others.
+#: Nodes of a bucket, and about how many of their n-grams, that are compared at once with as
+#: many others.
 BLOCK = 256
+BLOCK_GRAMS = 1 << 20
 #: N-grams of a block that are compared at once.
 COLUMNS = 4096
 
@@ -104,22 +106,27 @@ def _linked_texts(source: DataFrame, n: int, threshold: float, recall: float) ->
     )
     nodes = (
         signed.groupBy("node", "bands")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.max("n_grams").alias("n_grams"))
         .checkpoint()
     )
     # equal buckets of several bands count as one, that of the first band
-    met = nodes.select("node", F.explode("bands").alias("bucket"))
+    met = nodes.select("node", "n_grams", F.explode("bands").alias("bucket"))
+    by_size, by_grams = F.count("*") / F.lit(BLOCK), F.sum("n_grams") / F.lit(BLOCK_GRAMS)
     buckets = (
         met.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        .agg(
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64("node")).alias("members"),
+            F.ceil(F.greatest(by_size, by_grams)).cast("int").alias("blocks"),
+        )
         .where("size > 1")
-        .groupBy("size", "members")
+        .groupBy("size", "members", "blocks")
         .agg(F.min("bucket").alias("bucket"))
     )
     own = (
         met.join(buckets, "bucket")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"))
+        .agg(F.collect_list(F.struct("bucket", "blocks")).alias("buckets"))
         .join(nodes, "node")
     )
     texts = source.join(own.withColumnRenamed("node", "_node"), _is_first_of_node()).select(
@@ -127,7 +134,7 @@ def _linked_texts(source: DataFrame, n: int, threshold: float, recall: float) ->
     )
     sets = texts.mapInArrow(_sets(n), _SETS).dropDuplicates(["node"])
     # every block of a bucket meets every block once
-    count = F.ceil(F.col("at.size") / F.lit(BLOCK)).cast("int")
+    count = F.col("at.blocks")
     block = F.pmod(F.col("node"), count).cast("int")
     laid = (
         sets.select("node", "copies", "bands", "grams", F.explode("buckets").alias("at"))
@@ -166,10 +173,14 @@ def _linked_texts(source: DataFrame, n: int, threshold: float, recall: float) ->
 
 
 _LONGS = T.ArrayType(T.LongType())
-_NODE_BANDS = [T.StructField("node", T.LongType()), T.StructField("bands", _LONGS)]
+_NODE_BANDS = [
+    T.StructField("node", T.LongType()),
+    T.StructField("bands", _LONGS),
+    T.StructField("n_grams", T.LongType()),
+]
 _SETS = (
     "node long, copies long, bands array<long>, "
-    "buckets array<struct<bucket: long, size: long>>, grams binary"
+    "buckets array<struct<bucket: long, blocks: int>>, grams binary"
 )
 
 
@@ -197,7 +208,8 @@ def _signatures(n: int, bands: int, rows: int) -> Callable:
                 ends = pa.array(np.arange(len(some) + 1, dtype=np.int32) * bands)
                 lists = pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64)))
                 taken = batch.select(["id", "node"]).take(pa.array(some + part.start))
-                yield pa.RecordBatch.from_arrays([*taken.columns, lists], ["id", "node", "bands"])
+                arrays = [*taken.columns, lists, pa.array(np.diff(first)[some])]
+                yield pa.RecordBatch.from_arrays(arrays, ["id", "node", "bands", "n_grams"])
 
     return run
 

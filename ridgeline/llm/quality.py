@@ -24,6 +24,8 @@ from ridgeline.llm.text import blocks
 STEP = 64
 LAGS = 32
 INPUTS = 256 + LAGS
+#: Chunks that are in memory as numbers of the network at a time, however long a text is.
+CHUNKS = 4096
 
 
 @dataclass
@@ -41,8 +43,14 @@ class Network:
         return np.maximum.reduceat(responses, firsts[:-1]), responses
 
     def score(self, counts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """Probability of label 1 per text."""
-        return logistic(self.pooled(counts, firsts)[0] @ self.weights + self.bias)
+        """Probability of label 1 per text, from ``CHUNKS`` chunks at a time."""
+        text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+        best = np.zeros((len(firsts) - 1, len(self.weights)), np.float32)
+        for at in range(0, len(counts), CHUNKS):
+            own, place = np.unique(text[at : at + CHUNKS], return_index=True)
+            part = self.pooled(counts[at : at + CHUNKS], np.append(place, 0))[0]
+            best[own] = np.maximum(best[own], part)
+        return logistic(best @ self.weights + self.bias)
 
 
 def logistic(x: np.ndarray) -> np.ndarray:
@@ -71,8 +79,10 @@ def chunk_counts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
         laid[at : at + high - low] = data[low:high]
     n = len(laid) // STEP
     counts = np.zeros((n, INPUTS), np.uint8)
-    where = np.repeat(np.arange(n, dtype=np.int64) * 256, STEP) + laid
-    counts[:, :256] = np.bincount(where, minlength=n * 256).reshape(n, 256)
+    for at in range(0, n, CHUNKS):
+        part = laid[at * STEP : (at + CHUNKS) * STEP].reshape(-1, STEP)
+        where = part + np.arange(len(part))[:, None] * 256
+        counts[at : at + CHUNKS, :256] = np.bincount(where.ravel(), minlength=len(part) * 256).reshape(-1, 256)
     counts[:, 0] = 0
     text = laid != 0
     for lag in range(1, LAGS + 1):
@@ -169,7 +179,7 @@ def fit_quality(
         none = np.zeros((INPUTS, 1), np.float32)
         bias = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
         return Network(none, none[0], none[0], bias)
-    parts = [chunk_counts(d, b) for t in sample["_text"].chunks for _, d, b in blocks(t, 1 << 20)]
+    parts = [chunk_counts(d, b) for t in sample["_text"].chunks for _, d, b in blocks(t)]
     sizes = np.concatenate([np.diff(firsts) for _, firsts in parts])
     counts = np.concatenate([counts for counts, _ in parts])
     return train(counts, np.concatenate(([0], np.cumsum(sizes))), truth)
@@ -192,7 +202,7 @@ def _scorer(network: Network, text: str, score: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.empty(len(batch))
-            for rows, data, bounds in blocks(batch.column(text), 1 << 20):
+            for rows, data, bounds in blocks(batch.column(text)):
                 scores[rows] = network.score(*chunk_counts(data, bounds))
             columns = [*batch.columns, pa.array(scores)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, score])

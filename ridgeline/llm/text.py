@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 #: Bytes whose word hashes share one prefix sum.
 SPAN_BYTES = 1 << 17
 

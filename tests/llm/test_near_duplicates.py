@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+import ridgeline.llm.near_duplicates as near_duplicates_module
 from made_up import sentence
 from ridgeline.llm.near_duplicates import banding, near_duplicates
 
@@ -46,7 +49,9 @@ def test_classes_and_links_match_all_pairs(spark):
     assert got == plain_classes(texts)
 
 
-def test_a_group_larger_than_one_block_loses_no_link(spark):
+@pytest.mark.parametrize("most_grams", [near_duplicates_module.BLOCK_GRAMS, 10_000])
+def test_a_group_larger_than_one_block_loses_no_link(spark, monkeypatch, most_grams):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_GRAMS", most_grams)
     base = sentence(1, 300).split()
     texts = [" ".join([*base[:n], f"w{n}", *base[n + 1 :]]) for n in range(280)] + [" ".join(base)] * 300
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
