@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.session import ensure_checkpoint_dir
+from ridgeline.llm.joins import join_per_key
 from ridgeline.llm.text import EXACT, NOT_BLANK, blocks, shingles, words
 
 _NOT_LINE_END = np.arange(256) != 10
@@ -68,12 +69,12 @@ def repeated_lines(
     schema = _WINDOWS.format(id=rows.schema["id"].dataType.simpleString())
     windows = rows.mapInArrow(_windows(min_words), schema).checkpoint()
     shared = windows.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matched = windows.join(shared, "fingerprint", "left_semi")
+    matched = join_per_key(windows, shared, "fingerprint", "left_semi")
     place = F.struct("id", "text_hash", "start", "stop")
     earliest = matched.groupBy("window").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
     same_text = F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("text_hash") == F.col("origin.text_hash"))
     return (
-        matched.join(earliest.where("n > 1").select("window", "origin"), "window")
+        join_per_key(matched, earliest.where("n > 1").select("window", "origin"), "window")
         .where(~same_text | (F.col("start") > F.col("origin.stop")))
         .groupBy("id", "text_hash")
         .agg(F.flatten(F.collect_set(F.array("start", "stop"))).alias("spans"))
