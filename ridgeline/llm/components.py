@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.llm.joins import join_per_key
 from ridgeline.session import ensure_checkpoint_dir
 
 
@@ -23,10 +24,10 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        larger = join_per_key(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         links = larger.where("a > b").distinct()
         least = links.groupBy("a").agg(F.min("b").alias("root"))
-        smaller = links.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        smaller = join_per_key(links, least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         links = smaller.union(least.toDF("a", "b")).where("a > b").distinct().checkpoint()
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
