@@ -1,12 +1,10 @@
 """Lookup joins that add attributes by key without ever changing the row count.
 
 A lookup must have unique keys; a repeated key would multiply rows, so it is an error.
-The key check is one small aggregation over the lookup only. Its row count, known from
-the same aggregation, decides the join strategy: a lookup of at most
-``broadcast_rows`` rows is broadcast (the big side is never shuffled); a larger one goes
-through a shuffled left join, where adaptive execution splits partitions of hot keys
-(a product with a large share of all reviews) and may still broadcast a side that turns
-out small at run time.
+The key check is one small aggregation over the lookup only. Spark chooses the join by the
+lookup's size in bytes: a small one is broadcast, a larger one goes through a shuffled left
+join, where adaptive execution splits partitions of hot keys (a product with a large share
+of all reviews).
 """
 
 from __future__ import annotations
@@ -16,21 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast to every task. The zone table is fixed at a
-# few hundred rows; a product catalogue grows with the data, so its bound is kept near
-# Spark's own 10 MB broadcast default (rows of a few short text fields).
-DEFAULT_BROADCAST_ROWS = 1_000_000
-CATALOGUE_BROADCAST_ROWS = 100_000
-
 
 class DuplicateKeyError(ValueError):
     """A lookup table holds the same key on more than one row."""
 
 
-def checked_lookup_size(lookup: DataFrame, key: str) -> int:
-    """Row count of ``lookup``; raises ``DuplicateKeyError`` when a non-null key repeats."""
+def check_unique(lookup: DataFrame, key: str) -> None:
+    """Raises ``DuplicateKeyError`` when a non-null key of ``lookup`` repeats."""
     stats = lookup.agg(
-        F.count(F.lit(1)).alias("rows"),
         F.count(key).alias("keyed"),
         F.count_distinct(key).alias("keys"),
     ).first()
@@ -38,7 +29,6 @@ def checked_lookup_size(lookup: DataFrame, key: str) -> int:
         raise DuplicateKeyError(
             f"lookup key {key!r} is not unique: {stats['keyed']} keyed rows, {stats['keys']} keys"
         )
-    return int(stats["rows"])
 
 
 def lookup_join(
@@ -47,22 +37,16 @@ def lookup_join(
     left_key: str,
     right_key: str,
     columns: dict[str, str],
-    lookup_rows: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left join that adds ``columns`` (lookup column -> new name) matched by key.
 
-    Null or unknown keys give nulls and the row stays. ``lookup_rows`` is the checked size
-    from ``checked_lookup_size``; it is computed here when not given.
+    Null or unknown keys give nulls and the row stays. The lookup's keys must be unique
+    (see ``check_unique``).
     """
-    if lookup_rows is None:
-        lookup_rows = checked_lookup_size(lookup, right_key)
     tmp_key = f"__lookup_{right_key}"
     side = lookup.select(
         F.col(right_key).alias(tmp_key), *[F.col(c).alias(n) for c, n in columns.items()]
     ).filter(F.col(tmp_key).isNotNull())
-    if lookup_rows <= broadcast_rows:
-        side = F.broadcast(side)
     joined = df.join(side, df[left_key] == side[tmp_key], "left")
     return joined.drop(tmp_key)
 
@@ -74,13 +58,12 @@ def enrich_zones(
     trips: DataFrame,
     zones: DataFrame,
     sides: Sequence[str] = ("pickup", "dropoff"),
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Adds ``<side>_borough`` and ``<side>_zone`` for pick-up and drop-off location ids.
 
     Lookup text is copied as stored. Raises ``DuplicateKeyError`` when a LocationID repeats.
     """
-    rows = checked_lookup_size(zones, "LocationID")
+    check_unique(zones, "LocationID")
     out = trips
     for side in sides:
         out = lookup_join(
@@ -89,8 +72,6 @@ def enrich_zones(
             ZONE_SIDES[side],
             "LocationID",
             {"Borough": f"{side}_borough", "Zone": f"{side}_zone"},
-            lookup_rows=rows,
-            broadcast_rows=broadcast_rows,
         )
     return out
 
@@ -99,18 +80,16 @@ def enrich_products(
     reviews: DataFrame,
     products: DataFrame,
     columns: Sequence[str] = ("brand", "title", "main_category"),
-    broadcast_rows: int = CATALOGUE_BROADCAST_ROWS,
 ) -> DataFrame:
     """Adds product attributes by exact ``product_id``; unknown ids give nulls.
 
-    The catalogue grows with the data, so it is broadcast only while its checked row count
-    stays under ``broadcast_rows``. Raises ``DuplicateKeyError`` when a product_id repeats.
+    Raises ``DuplicateKeyError`` when a product_id repeats.
     """
+    check_unique(products, "product_id")
     return lookup_join(
         reviews,
         products,
         "product_id",
         "product_id",
         {c: c for c in columns},
-        broadcast_rows=broadcast_rows,
     )

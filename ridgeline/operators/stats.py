@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions.student_t import t_quantile, t_two_sided_p
-from ridgeline.session import ensure_checkpoint_dir
+from ridgeline.session import stored
 
 
 def latency_samples(
@@ -120,70 +120,57 @@ def trim_outliers(
     """Repeatedly drops values farther than ``k`` sample deviations from the mean, per
     group, until a round drops nothing or fewer than ``min_values`` remain.
 
-    Each round is one aggregation of the remaining values and one pass that marks the
-    values to drop; rounds run while any group still changes, and the marked table is
-    checkpointed every round so lineage stays short. Returns per group n_initial, n_kept,
+    What a round keeps lies within two bounds, so between rounds only one row per group is
+    stored: its bounds, count, mean and deviation. A round is one aggregation of ``df``
+    joined to that table; no sample is ever written. Returns per group n_initial, n_kept,
     rounds (rounds that dropped something), and mean and stddev of the kept values.
     """
     by = list(by)
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    cur = df.select(*by, F.col(value).alias("_x")).withColumn("_kept", F.lit(True))
-    cur = cur.checkpoint(eager=True)
-    rounds = None
+    rows = df.select(*by, F.col(value).alias("_x"))
+    groups = _kept_values(rows, by, F.lit(True), F.count(F.lit(1)), F.lit(0))
+    groups = stored(groups, "trimmed-groups")
     while True:
-        stats = cur.filter("_kept").groupBy(*by).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.avg("_x").alias("_m"),
-            F.stddev_samp("_x").alias("_s"),
-        )
-        active = _rename_keys(stats.filter(F.col("_n") >= min_values), by)
-        far = F.coalesce(F.abs(F.col("_x") - F.col("_m")) > k * F.col("_s"), F.lit(False))
-        marked = cur.join(active, _keys_match(by), "left").select(
-            *by,
-            "_x",
-            (F.col("_kept") & ~far).alias("_kept"),
-            (F.col("_kept") & far).alias("_dropped"),
-        )
-        marked = marked.checkpoint(eager=True)
-        changed = marked.groupBy(*by).agg(F.max(F.col("_dropped").cast("int")).alias("_r"))
-        changed = changed.checkpoint(eager=True)
-        rounds = changed if rounds is None else _add_rounds(rounds, changed, by)
-        cur = marked.drop("_dropped")
-        if changed.filter(F.col("_r") > 0).limit(1).count() == 0:
+        within = F.coalesce(F.col("_x").between(F.col("_low"), F.col("_high")), F.lit(False))
+        far = F.abs(F.col("_x") - F.col("_mean")) > k * F.col("_stddev")
+        dropped = F.coalesce((F.col("_n") >= min_values) & far, F.lit(False))
+        kept = F.col("_x").isNull() | (within & ~dropped)
+        left = F.count_if(kept)
+        rounds = F.max("_rounds") + F.when(left < F.max("_n"), 1).otherwise(0)
+        again = rows.join(_rename_keys(groups, by), _keys_match(by))
+        before = groups.agg(F.sum("_n")).first()[0]
+        groups = stored(_kept_values(again, by, kept, F.max("_n_initial"), rounds), "trimmed-groups")
+        if groups.agg(F.sum("_n")).first()[0] == before:
             break
-    summary = cur.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_initial"),
-        F.count_if("_kept").alias("n_kept"),
-        F.avg(F.when(F.col("_kept"), F.col("_x"))).alias("mean"),
-        F.stddev_samp(F.when(F.col("_kept"), F.col("_x"))).alias("stddev"),
-    )
-    out = summary.join(_rename_keys(rounds, by), _keys_match(by), "left")
-    return out.select(
+    return groups.select(
         *by,
-        "n_initial",
-        "n_kept",
-        F.coalesce(F.col("_r"), F.lit(0)).cast("int").alias("rounds"),
-        "mean",
-        "stddev",
+        F.col("_n_initial").alias("n_initial"),
+        F.col("_n").alias("n_kept"),
+        F.col("_rounds").cast("int").alias("rounds"),
+        F.col("_mean").alias("mean"),
+        F.col("_stddev").alias("stddev"),
+    )
+
+
+def _kept_values(rows: DataFrame, by: Sequence[str], kept: Column, n_initial: Column, rounds: Column) -> DataFrame:
+    """Per group: count, mean, deviation and bounds of the values that ``kept`` marks."""
+    x = F.when(kept, F.col("_x"))
+    return rows.groupBy(*by).agg(
+        n_initial.alias("_n_initial"),
+        rounds.alias("_rounds"),
+        F.count_if(kept).alias("_n"),
+        F.avg(x).alias("_mean"),
+        F.stddev_samp(x).alias("_stddev"),
+        F.min(x).alias("_low"),
+        F.max(x).alias("_high"),
     )
 
 
 def _rename_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    for i, k in enumerate(keys):
-        df = df.withColumnRenamed(k, f"_rk{i}")
-    return df
+    return df.withColumnsRenamed({k: f"_rk{i}" for i, k in enumerate(keys)})
 
 
-def _keys_match(keys: Sequence[str]):
+def _keys_match(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for i, k in enumerate(keys):
         cond = cond & F.col(k).eqNullSafe(F.col(f"_rk{i}"))
     return cond
-
-
-def _add_rounds(total: DataFrame, step: DataFrame, by: Sequence[str]) -> DataFrame:
-    step = _rename_keys(step.withColumnRenamed("_r", "_s"), by)
-    joined = total.join(step, _keys_match(by), "left")
-    out = joined.select(*by, (F.col("_r") + F.coalesce(F.col("_s"), F.lit(0))).alias("_r"))
-    return out.checkpoint(eager=True)

@@ -50,9 +50,10 @@ def reconcile_verdict_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_reviews_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily review KPIs compared with the KPIs counting each review id once."""
-    clean = clean_reviews(raw_reviews(spark, root))
+    cols = ["review_id", "review_date", "product_category", "star_rating", "verified_purchase"]
+    clean = clean_reviews(raw_reviews(spark, root)).select(*cols)
     left = reviews_daily(clean)
-    right = reviews_daily(clean.dropDuplicates(["review_id"]))
+    right = reviews_daily(clean.distinct())
     diff = reconcile(
         left, right, ["day", "category"], ["n_reviews"], ["avg_rating", "p_verified"], TOLERANCE
     )

@@ -9,6 +9,7 @@ from ridgeline.operators.quantiles import exact_quantiles
 from ridgeline.operators.reconcile import reconcile
 from ridgeline.operators.runs import STAGES, parse_runs, stage_latency
 from ridgeline.plans.runs import run_files
+from ridgeline.session import stored
 from ridgeline.sources.tables import read_table
 
 LATE_AFTER_S = 3600.0
@@ -37,7 +38,7 @@ def stage_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     A stage holds a fifth of all events, so the quantiles are computed without gathering
     a stage's durations in one task (see ``exact_quantiles``).
     """
-    events = stage_events(spark, root).dropDuplicates(["event_id"])
+    events = stage_events(spark, root).select("event_id", "stage", "start_ts", "end_ts").distinct()
     durations = events.filter(F.col("end_ts").isNotNull()).select(
         "stage", _seconds(F.col("start_ts"), F.col("end_ts")).alias("duration_s")
     )
@@ -49,7 +50,8 @@ def stage_events_late_arrivals(
 ) -> DataFrame:
     """Events emitted more than ``late_after_s`` seconds after their stage ended (or
     started, when the end is unknown)."""
-    events = stage_events(spark, root).dropDuplicates(["event_id"])
+    cols = ["event_id", "run_id", "stage", "start_ts", "end_ts", "emitted_at"]
+    events = stage_events(spark, root).select(*cols).distinct()
     ref = F.coalesce(F.col("end_ts"), F.col("start_ts"))
     delay = _seconds(ref, F.col("emitted_at"))
     return events.select("event_id", "run_id", "stage", delay.alias("delay_s")).filter(
@@ -102,10 +104,10 @@ def runs_stage_outliers(
 
     Stage durations come from the stage events (repeated events counted once, see
     ``stage_latency``), the stack and size group from the run records. Group statistics
-    are one map-side combined aggregation; with one row per (group, stack, stage) they
-    are joined back to the per-run durations, so no group's durations ever meet in one
-    task. Both uses of the per-run durations share one plan, so the events are scanned
-    and shuffled once. A group of one run, or of equal durations, has no outliers.
+    are one map-side combined aggregation. The per-run durations and the statistics, one row
+    per (group, stack, stage), are stored before they are joined: the events are read once,
+    and Spark broadcasts the statistics by their known size, so no group's durations meet in
+    one task. A group of one run, or of equal durations, has no outliers.
     """
     events = stage_events(spark, root).filter(F.col("run_id").isNotNull())
     long = stage_latency(events).unpivot(
@@ -115,6 +117,7 @@ def runs_stage_outliers(
     labelled = long.join(latest_run_labels(spark, root), "run_id").filter(
         F.col("stack").isNotNull()
     )
+    labelled = stored(labelled, "stage-durations")
     keys = ["dataset_group", "stack", "stage"]
     stats = labelled.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -123,7 +126,7 @@ def runs_stage_outliers(
     )
     z = F.try_divide(F.col("duration_s") - F.col("mean_s"), F.col("stddev_s"))
     return (
-        labelled.join(stats, keys)
+        labelled.join(stored(stats, "stage-statistics"), keys)
         .withColumn("z_score", z)
         .filter(F.abs(F.col("z_score")) > sigmas)
         .select("run_id", *keys, "duration_s", "n", "mean_s", "stddev_s", "z_score")
