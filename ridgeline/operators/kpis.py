@@ -31,13 +31,14 @@ def with_year_month(df: DataFrame, source: str = "day") -> DataFrame:
     return df.withColumn("y", year_text(source)).withColumn("m", month_text(source))
 
 
-def trips_daily(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Daily trip KPIs per pick-up day (and optional extra keys), with ``y`` and ``m``.
+def trips_daily(clean: DataFrame, by: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
+    """Daily trip KPIs per pick-up day (and optional extra keys and measures), with ``y``
+    and ``m``.
 
     One row per pick-up calendar day present; days without trips have no row.
     """
     keyed = clean.withColumn("day", day_bucket("pickup_ts"))
-    daily = keyed.groupBy(*by, "day").agg(*trip_measures())
+    daily = keyed.groupBy(*by, "day").agg(*trip_measures(), *more)
     return with_year_month(daily)
 
 
@@ -65,12 +66,13 @@ def review_measures(distinct_reviews: bool = False) -> list[Column]:
     ]
 
 
-def reviews_daily(clean: DataFrame) -> DataFrame:
-    """Daily review KPIs per category (category text exactly as stored, null a group)."""
+def reviews_daily(clean: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
+    """Daily review KPIs (and optional extra measures) per category (category text exactly as
+    stored, null a group)."""
     keyed = clean.withColumnRenamed("review_date", "day").withColumnRenamed(
         "product_category", "category"
     )
-    daily = keyed.groupBy("day", "category").agg(*review_measures())
+    daily = keyed.groupBy("day", "category").agg(*review_measures(), *more)
     return with_year_month(daily)
 
 

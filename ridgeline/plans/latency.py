@@ -121,3 +121,33 @@ def stage_time_shares(spark: SparkSession, root: str) -> DataFrame:
             for st in SHARE_STAGES
         ],
     )
+
+
+def latency_scaling(spark: SparkSession, root: str, planned_gb: float = 100.0) -> DataFrame:
+    """How each stack's latency grows with data volume, in one row.
+
+    Per stack, a least-squares line through ln(latency) over ln(volume): an exponent of 1 means
+    latency in proportion to volume. Adds the latency expected at ``planned_gb`` and the volume
+    at which both stacks take equally long. Runs need a finite volume and latency above 0; a
+    stack with fewer than two different volumes has no line.
+    """
+    volume, latency = F.col("volume_gb_disk"), F.col(VALUE)
+    runs = read_table(spark, root, "run_summary")
+    for c in (volume, latency):
+        runs = runs.where((c > 0) & (c < float("inf")))
+    fits = []
+    for arm, suffix in ((ARM_A, "a"), (ARM_B, "b")):
+        x, y = (F.when(F.col("stack") == arm, F.ln(c)) for c in (volume, latency))
+        several = F.min(x) < F.max(x)
+        fits += [
+            F.count(x).alias(f"n_{suffix}"),
+            F.when(several, F.regr_slope(y, x)).alias(f"exponent_{suffix}"),
+            F.when(several, F.regr_intercept(y, x)).alias(f"_intercept_{suffix}"),
+        ]
+    columns = []
+    for suffix in "ab":
+        at_planned = F.col(f"_intercept_{suffix}") + F.col(f"exponent_{suffix}") * F.ln(F.lit(planned_gb))
+        columns += [f"n_{suffix}", f"exponent_{suffix}", F.exp(at_planned).alias(f"latency_100gb_{suffix}")]
+    apart = F.col("_intercept_a") - F.col("_intercept_b")
+    crossover = F.exp(F.try_divide(apart, F.col("exponent_b") - F.col("exponent_a")))
+    return runs.agg(*fits).select(*columns, crossover.alias("crossover_gb"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators.cleaning import clean_reviews, quarantine_reviews
 from ridgeline.operators.enrich import enrich_products
-from ridgeline.operators.kpis import reviews_daily, reviews_monthly
+from ridgeline.operators.kpis import reviews_daily, reviews_monthly, with_year_month
 from ridgeline.operators.ranking import top_k_per_group
 from ridgeline.schemas import REVIEWS_DAILY
 from ridgeline.session import ensure_checkpoint_dir, fresh_path
-from ridgeline.sinks.files import category_of_folder, write_by_category
+from ridgeline.sinks.files import category_of_folder, write_by_category, write_partitioned
+from ridgeline.sinks.versions import current_version, publish
 from ridgeline.sources.tables import read_table
 
 DAILY_COLUMNS = ["day", "category", "n_reviews", "avg_rating", "p_verified", "y", "m"]
@@ -115,6 +116,43 @@ def reviews_enrich_products(spark: SparkSession, root: str) -> DataFrame:
     return reviews_enriched(spark, root).select(*ENRICHED_COLUMNS)
 
 
+def reviews_etl_enriched(raw: DataFrame, out: str, catalogue: DataFrame | None = None) -> str:
+    """The review job with the catalogue join: clean reviews with their product under
+    ``reviews`` (by ``y`` and ``m``) and daily KPIs per category under ``daily``, as a new
+    version of ``out``.
+
+    The KPIs also count the reviews whose product the catalogue lacks. Without a catalogue,
+    clean reviews are written as they are and that count is left out. Readers keep the earlier
+    version if the run fails, as it does when the catalogue repeats a product_id. Returns the
+    folder of the new version.
+    """
+
+    def write(version: str) -> None:
+        rows, missing = clean_reviews(raw), []
+        if catalogue is not None:
+            known = catalogue.withColumn("in_catalogue", F.lit(True))
+            rows = enrich_products(rows, known, ("brand", "title", "main_category", "in_catalogue"))
+            rows = rows.withColumn("in_catalogue", F.col("in_catalogue").isNotNull())
+            missing = [F.count_if(~F.col("in_catalogue")).alias("no_product")]
+        rows = with_year_month(rows, "review_date")
+        write_partitioned(rows, f"{version}/reviews")
+        rows = raw.sparkSession.read.schema(rows.schema).parquet(f"{version}/reviews")
+        write_by_category(reviews_daily(rows.drop("y", "m"), missing), f"{version}/daily")
+
+    return publish(raw.sparkSession, out, write)
+
+
+def reviews_etl_with_products(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPIs of the review job with the catalogue join, with the reviews of unknown
+    products."""
+    out = fresh_path(spark, "reviews_with_products")
+    reviews_etl_enriched(raw_reviews(spark, root), out, products(spark, root))
+    daily = spark.read.schema(f"{REVIEWS_DAILY}, no_product bigint")
+    daily = daily.parquet(f"{current_version(spark, out)}/daily")
+    daily = daily.withColumn("category", category_of_folder())
+    return daily.select(*DAILY_COLUMNS[:5], "no_product", "y", "m")
+
+
 def reviews_brand_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Reviews, distinct products, mean rating and verified share per brand.
 

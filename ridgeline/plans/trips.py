@@ -29,13 +29,14 @@ from ridgeline.operators.cleaning import (
     trips_keep,
     trips_typed,
 )
-from ridgeline.operators.enrich import enrich_zones
+from ridgeline.operators.enrich import ZONE_SIDES, enrich_zones, lookup_join
 from ridgeline.operators.inference import infer_types, strict_trips, with_sampled_types
 from ridgeline.operators.kpis import trips_daily, trips_monthly, with_year_month
 from ridgeline.operators.quantiles import approx_quantiles, exact_quantiles
 from ridgeline.schemas import TRIP_RAW_COLUMNS, TRIPS_DAILY
 from ridgeline.session import fresh_path
 from ridgeline.sinks.files import write_partitioned, write_single
+from ridgeline.sinks.versions import current_version, publish
 from ridgeline.sources.files import csv_scan_multi, with_relative_path
 from ridgeline.sources.tables import read_table
 
@@ -377,6 +378,45 @@ SILVER_SCHEMA = (
 )
 
 
+def trips_etl_enriched(raw: DataFrame, out: str, zone_lookup: DataFrame | None = None) -> str:
+    """The trip job with the zone join: clean trips with their zones under ``trips`` and daily
+    KPIs under ``daily``, both partitioned by ``y`` and ``m``, as a new version of ``out``.
+
+    The KPIs also count each day's trips that find no pick-up or drop-off zone. Without a
+    lookup, clean trips are written as they are and those two counts are left out. The raw rows
+    are read once; the KPIs come from the columns they need of the written trips. Readers keep
+    the earlier version if the run fails, as it does when the lookup repeats a LocationID.
+    Returns the folder of the new version.
+    """
+
+    def write(version: str) -> None:
+        trips = clean_trips(raw)
+        if zone_lookup is not None:
+            trips = enrich_zones(trips, zone_lookup)
+        trips = with_year_month(trips, "pickup_ts")
+        write_partitioned(trips, f"{version}/trips")
+        trips = raw.sparkSession.read.schema(trips.schema).parquet(f"{version}/trips")
+        missing = []
+        if zone_lookup is not None:
+            known = zone_lookup.select("LocationID", F.lit(True).alias("known"))
+            for side, key in ZONE_SIDES.items():
+                trips = lookup_join(trips, known, key, "LocationID", {"known": f"{side}_known"})
+                missing.append(F.count_if(F.col(f"{side}_known").isNull()).alias(f"no_{side}_zone"))
+        daily = trips_daily(trips.drop("y", "m"), more=missing)
+        write_partitioned(daily, f"{version}/daily", sort_by=("day",), layout="cluster")
+
+    return publish(raw.sparkSession, out, write)
+
+
+def trips_etl_with_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPIs of the trip job with the zone join, with the trips that find no zone."""
+    out = fresh_path(spark, "trips_with_zones")
+    trips_etl_enriched(raw_trips(spark, root), out, zones(spark, root))
+    daily = spark.read.schema(f"{TRIPS_DAILY}, no_pickup_zone bigint, no_dropoff_zone bigint")
+    daily = daily.parquet(f"{current_version(spark, out)}/daily")
+    return daily.select(*DAILY_COLUMNS[:4], "no_pickup_zone", "no_dropoff_zone", "y", "m")
+
+
 # --- the job over raw CSV files ------------------------------------------------------
 
 
