@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,12 @@ def publish(spark: SparkSession, root: str, write: Callable[[str], None]) -> str
     return f"{root}/{version}"
 
 
-def current_version(spark: SparkSession, root: str) -> str:
-    """Folder of the version that was published last; fails when there is none."""
-    records = spark.read.schema(PUBLISHED).parquet(f"{root}/published")
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the version that was published last, or None before the first one."""
+    try:
+        records = spark.read.schema(PUBLISHED).parquet(f"{root}/published")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     return f"{root}/{records.agg(F.max_by('version', 'published_at')).first()[0]}"

@@ -22,7 +22,7 @@ from ridgeline.operators.cleaning import clean_reviews, clean_trips
 from ridgeline.operators.kpis import reviews_daily, trips_daily
 from ridgeline.operators.runs import parse_runs, stage_latency, validate_run_files
 from ridgeline.schemas import REVIEWS_DAILY, REVIEWS_RAW, RUN_FILES, RUNS, STAGE_EVENTS, TRIPS_DAILY, TRIPS_RAW
-from ridgeline.streaming.changelog import ChangelogWriter, read_all, read_latest
+from ridgeline.streaming.changelog import ChangelogWriter, compact, read_all, read_latest
 
 TRIP_DAILY_COLUMNS = ["day", "trips", "avg_distance", "revenue", "y", "m"]
 REVIEW_DAILY_COLUMNS = ["day", "category", "n_reviews", "avg_rating", "p_verified", "y", "m"]
@@ -78,6 +78,13 @@ def read_trips_daily(spark: SparkSession, out: str) -> DataFrame:
     return read_latest(spark, out, TRIPS_DAILY, ["day"]).select(*TRIP_DAILY_COLUMNS)
 
 
+def compact_trips_daily(spark: SparkSession, out: str) -> DataFrame:
+    """Stores the current daily trip KPI table once, so that readers need no earlier batch, and
+    returns the stored rows."""
+    snapshot = compact(spark, out, TRIPS_DAILY, ["day"])
+    return spark.read.schema(TRIPS_DAILY).parquet(snapshot).select(*TRIP_DAILY_COLUMNS)
+
+
 def start_reviews_daily_dedup(
     spark: SparkSession,
     source: str,
