@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.session import stored
+
 
 class DuplicateKeyError(ValueError):
     """A lookup table holds the same key on more than one row."""
@@ -62,7 +64,10 @@ def enrich_zones(
     """Adds ``<side>_borough`` and ``<side>_zone`` for pick-up and drop-off location ids.
 
     Lookup text is copied as stored. Raises ``DuplicateKeyError`` when a LocationID repeats.
+    The zones are written once and read again, so that Spark knows their size, wherever they
+    come from, and can broadcast them.
     """
+    zones = stored(zones.select("LocationID", "Borough", "Zone"), "zones")
     check_unique(zones, "LocationID")
     out = trips
     for side in sides:
