@@ -40,9 +40,9 @@ def normalised(text: bytes) -> str:
 
 def windows_of(text: bytes, window: int) -> Iterator[str]:
     """Every run of ``window`` words, or all words of a shorter text that has any."""
-    words = normalised(text).split()
+    words = text.translate(_NORMAL).split()  # as bytes: in latin-1, parts of letters such as "à" are blanks
     for at in range(max(len(words) - window + 1, min(len(words), 1))):
-        yield " " + " ".join(words[at : at + window]) + " "
+        yield normalised(b" ".join(words[at : at + window]))
 
 
 def find_contamination(

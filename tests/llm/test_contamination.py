@@ -56,3 +56,20 @@ def test_spans_point_into_the_original_text(spark):
     row = contamination.find_contamination(docs, items).first()
     assert row["items"] == ["q", "r"] and row.n_hit == 16
     assert [text[s.start : s.stop] for s in row.spans] == [text[4:-1]]
+
+
+def test_letters_beyond_ascii_do_not_cut_words(spark):
+    # made-up sentences; bytes of à, Å, Р, х and 中 are white space in latin-1
+    items = [
+        ("fr", "Il va à la gare à midi et revient déjà à Ålesund à pied"),
+        ("ru", "Рыжий хорёк тихо ходит вдоль Рейна и хранит орехи хитрых соседей Хабаровска"),
+        ("zh", "中 國 的 人 們 在 這 裡 慢 慢 地 走 路 和 說 話"),
+    ]
+    docs = [(n, f"Before. {text}, after.") for n, (_, text) in enumerate(items)]
+    got = contamination.find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id string, text string"),
+    ).collect()
+    for r in got:
+        assert (r.n_words, r.n_hit, r["items"]) == plain(docs[r.doc_id][1], items)
+        assert r["items"] == [items[r.doc_id][0]] and r.n_hit == len(words(items[r.doc_id][1]))
