@@ -1,11 +1,11 @@
 """Homomorphic document fingerprints: sums of wide vectors hashed from paragraphs.
 
 A paragraph is one line. Its vector has 8 lanes of 64 bits that depend on every byte of it
-and 256 lanes of 16 bits that count its runs of three words with random signs. A document's fingerprint
-is the sum of its paragraphs' vectors, modulo 2**64 and 2**16, so the order of paragraphs
-does not matter and a paragraph is inserted or deleted by one addition or subtraction.
-Equal fingerprints mean equal multisets of paragraphs; the signed counts tell how alike two
-documents are.
+and 256 lanes of 32 bits that count its runs of three words with random signs; no text has so
+many runs that a lane overflows. A document's fingerprint is the sum of its paragraphs'
+vectors, modulo 2**64 and 2**32, so the order of paragraphs does not matter and a paragraph
+is inserted or deleted by one addition or subtraction. Equal fingerprints
+mean equal multisets of paragraphs; the signed counts tell how alike two documents are.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class Fingerprint:
             lanes = (runs >> np.uint64(55)).astype(np.int64)
             counts += np.bincount(lanes, minlength=2 * WORD_LANES)
             at = to
-        return cls(exact, (counts[:WORD_LANES] - counts[WORD_LANES:]).astype(np.uint16))
+        return cls(exact, (counts[:WORD_LANES] - counts[WORD_LANES:]).astype(np.uint32))
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         return Fingerprint(self.exact + other.exact, self.words + other.words)
@@ -68,13 +68,13 @@ class Fingerprint:
         return hash(str(self))
 
     def __str__(self) -> str:
-        return base64.b64encode(self.exact.astype("<u8").tobytes() + self.words.astype("<u2").tobytes()).decode()
+        return base64.b64encode(self.exact.astype("<u8").tobytes() + self.words.astype("<u4").tobytes()).decode()
 
     def likeness(self, other: Fingerprint) -> float:
         """1 for equal documents, else the cosine of the signed word counts, 0 at least."""
         if np.array_equal(self.exact, other.exact):
             return 1.0
-        a, b = (x.words.astype(np.int16).astype(np.float64) for x in (self, other))
+        a, b = (x.words.astype(np.int32).astype(np.float64) for x in (self, other))
         size = np.sqrt((a @ a) * (b @ b))
         return float(min(max(a @ b / size, 0.0), 1.0)) if size else 0.0
 

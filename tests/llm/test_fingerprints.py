@@ -41,3 +41,10 @@ def test_likeness_tells_an_edit_from_another_text(spark):
     docs = [(n, "\n".join(sentence(10 * n + k, 30) for k in range(8))) for n in range(20)]
     rows = fingerprint_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert min(r.near_edited for r in rows) > 0.4 > max(r.near_next for r in rows)
+
+
+def test_one_word_repeated_very_often_stays_like_its_edit(spark):
+    docs = [(3, "word " * 40_000), (2, "word " * 30_000), (1, sentence(1, 50))]
+    rows = fingerprint_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    near = {r.doc_id: (r.near_edited, r.near_next) for r in rows}
+    assert min(near[3]) > 0.99 and near[2][0] > 0.99
