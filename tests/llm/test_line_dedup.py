@@ -41,3 +41,17 @@ def test_no_passage_is_left_twice_and_no_other_line_is_lost(spark):
         assert not runs & before & seen
         seen |= runs
     assert set(LINES) & {line for t in texts for line in t} == {line for t in got.values() for line in t if line}
+
+
+def test_a_passage_inside_longer_lines(spark):
+    one, two, three, four, *others = (sentence(n, 20) + end for n, end in zip(range(300, 312), ".!?." * 3))
+    texts = [
+        [f"{others[0]} {one} {two} {three} {others[1]}"],
+        [LINES[30], f"{others[2]} {one} {two} {three} {others[3]}", LINES[31]],
+        [f"{others[4]} {one}", f"{two} {three} ", f"{four} {others[5]}"],
+        [f"{others[6]} {one} {two} {others[7]}"],  # 40 words only
+    ]
+    got = deduplicated(spark, texts)
+    assert got[0] == texts[0] and got[3] == texts[3]
+    assert got[1] == [LINES[30], f"{others[2]} {others[3]}", LINES[31]]
+    assert got[2] == [others[4], f"{four} {others[5]}"]
