@@ -11,9 +11,11 @@ from ridgeline.llm.class_lm import fit_classes, score_texts
 from ridgeline.llm.contamination import find_contamination
 from ridgeline.llm.fingerprints import fingerprint_documents
 from ridgeline.llm.line_dedup import drop_repeated_lines
+from ridgeline.llm.main_text import extract_main_text
 from ridgeline.llm.near_duplicates import near_duplicates
 from ridgeline.llm.packing import pack_documents
 from ridgeline.llm.quality import fit_quality, score_quality
+from ridgeline.llm.resampling import draw_highest, importance_scores
 from ridgeline.llm.sharding import assign_shards
 from ridgeline.llm.urls import judge_urls
 from ridgeline.sources.tables import read_table
@@ -136,3 +138,16 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of every document for the benchmark's text, and the twentieth part that is drawn."""
+    documents = read_table(spark, root, "documents")
+    drawn = draw_highest(importance_scores(documents, read_table(spark, root, "benchmark")))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    texts = extract_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
