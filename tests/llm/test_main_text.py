@@ -70,7 +70,7 @@ def test_pages_follow_the_template_of_their_host(spark):
     rows = [(n, f"http://a.org/{n}", page(n, "Nice.")) for n in range(30)]
     rows += [(30, "http://A.org/x?", page(30, sentence(99, 400))), (31, "http://b.org/", page(31, sentence(98, 400)))]
     out = {r.page_id: r for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert all(out[n].text == sentence(n, 40) and out[n].text_path == "body/div.*.text" for n in range(31))
+    assert all(out[n].text == sentence(n, 40) and out[n].text_path == "body/div.c-*.text" for n in range(31))
     assert out[31].text == sentence(98, 400)
 
 

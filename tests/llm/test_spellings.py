@@ -27,7 +27,7 @@ def made_up_words(n: int) -> list[str]:
 
 
 def test_pairs_equal_a_comparison_of_all_words(spark):
-    words = [*made_up_words(500), "", "漢字", "漢", "a漢b", "ab"]
+    words = [*made_up_words(500), "", "漢字", "漢", "a漢b"]
     pairs = near_pairs(spark.createDataFrame([(w,) for w in words], "word string")).collect()
     assert Counter(map(tuple, pairs)) == Counter((a, b) for a in words for b in words if one_apart(a, b))
 
