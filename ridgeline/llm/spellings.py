@@ -56,23 +56,34 @@ def _counts(total: Counter[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, ["word", "n"])
 
 
-def _signatures(kind: str, parts: int, changes: int, shorter: Column, half: Column) -> list[Column]:
-    """Signatures of a word for neighbours of one kind, as hashes.
+def _with_parts(words: DataFrame, parts: int) -> DataFrame:
+    """``word`` and its sorted letters in each of the parts that the alphabet is dealt into.
+
+    Characters that are not in ``LETTERS`` belong to part 0.
+    """
+    columns = []
+    for part in range(parts):
+        letters = F.translate("word", "".join(c for at, c in enumerate(LETTERS) if at % parts != part), "")
+        if part:
+            letters = F.regexp_replace(letters, f"[^{LETTERS}]", "")
+        columns.append(F.array_join(F.sort_array(F.split(letters, "")), "").alias(str(part)))
+    return words.select("word", *columns)
+
+
+def _signatures(parts: int, changes: int, shorter: Column, half: Column) -> Column:
+    """Hashes of what a word has in every choice of ``parts - changes`` parts, one row each.
 
     ``shorter`` is the length of the shorter word of a pair, and ``half`` how many letters
     such a pair has in common at the start or at the end.
     """
     half = half.cast("int")
-    letters = []
-    for part in range(parts):
-        others = "".join(c for at, c in enumerate(LETTERS) if at % parts != part)
-        letters.append(F.array_join(F.array_sort(F.split(F.translate("word", others, ""), "")), ""))
     ends = (F.substring(F.col("word"), F.lit(1), half), F.substring(F.col("word"), F.length("word") - half + 1, half))
-    return [
-        F.xxhash64(F.lit(kind), F.lit(str(left)), F.lit(side), shorter, end, *(letters[p] for p in left))
+    hashes = [
+        F.xxhash64(F.lit(str(left)), F.lit(side), shorter, end, *(F.col(str(part)) for part in left))
         for left in combinations(range(parts), parts - changes)
         for side, end in enumerate(ends)
     ]
+    return F.explode(F.array(*hashes)).alias("signature")
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
@@ -82,21 +93,15 @@ def near_pairs(words: DataFrame) -> DataFrame:
     compared are those with a common signature; a pair with several is returned once.
     """
     length = F.length("word")
-    same = F.array(*_signatures("replaced", 5, 2, length, F.floor(length / 2)))
-    short = F.array(*_signatures("inserted", 3, 1, length, F.ceil(length / 2)))
-    long = F.array(*_signatures("inserted", 3, 1, length - 1, F.ceil((length - 1) / 2)))
-    replaced = words.select("word", F.explode(same).alias("signature"))
-    shorter = words.select("word", F.explode(short).alias("signature"))
-    longer = words.select(F.col("word").alias("near"), F.explode(long).alias("signature"))
-    others = replaced.withColumnRenamed("word", "near")
-    pairs = stored(
-        replaced.join(others, "signature").where("word < near")
-        .unionByName(shorter.join(longer, "signature"))
-        .where(F.levenshtein("word", "near", 1) == 1)
-        .select("word", "near")
-        .distinct(),
-        "near-words",
-    )
+    equal_length = _with_parts(words, 5).select("word", _signatures(5, 2, length, F.floor(length / 2)))
+    letters = _with_parts(words, 3)
+    shorter = letters.select("word", _signatures(3, 1, length, F.ceil(length / 2)))
+    longer = letters.select("word", _signatures(3, 1, length - 1, F.ceil((length - 1) / 2)))
+    word, near = F.col("a.word").alias("word"), F.col("b.word").alias("near")
+    replaced = equal_length.alias("a").join(equal_length.alias("b"), "signature").where("a.word < b.word")
+    inserted = shorter.alias("a").join(longer.alias("b"), "signature")
+    candidates = replaced.select(word, near).unionByName(inserted.select(word, near))
+    pairs = stored(candidates.where(F.levenshtein("word", "near", 1) == 1).distinct(), "near-words")
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 
