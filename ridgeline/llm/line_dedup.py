@@ -5,8 +5,8 @@ a line without any is one sentence. Every run of sentences that has at least ``m
 words, but not without its first or last sentence, is a window, and the smallest sentence
 hash in it is its fingerprint. Two documents that share whole sentences of that length share
 a whole window and so its fingerprint, wherever the passage stands, also inside of lines.
-Positions are joined on fingerprints that stand in more than one place; around them, windows that are
-equal sentence by sentence extend the match both ways. Each sentence of a window that stood
+Only fingerprints that stand in more than one place
+are followed up: around them, windows that are equal sentence by sentence extend the match both ways. Each sentence of a window that stood
 earlier already is deleted.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.session import ensure_checkpoint_dir
+from ridgeline.session import stored
 from ridgeline.llm.joins import join_per_key
 from ridgeline.llm.text import EXACT, NOT_BLANK, blocks, shingles, words
 
@@ -85,14 +85,16 @@ def repeated_sentences(
     sentences.
     """
     rows = documents.select(F.col(id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    ensure_checkpoint_dir(documents.sparkSession)
     schema = _WINDOWS.format(id=rows.schema["id"].dataType.simpleString())
-    places = rows.mapInArrow(_windows(min_words), schema).checkpoint()
-    shared = places.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matched = (
-        join_per_key(places, shared, "fingerprint", "left_semi")
-        .select("id", "text_hash", F.explode(F.arrays_zip("windows", "starts", "stops")).alias("at"))
-        .select("id", "text_hash", F.col("at.windows").alias("window"), F.col("at.starts").alias("start"), F.col("at.stops").alias("stop"))
+    prints = rows.select("text").mapInArrow(_fingerprints(min_words), "fingerprint long")
+    shared = stored(prints.groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "fingerprints")
+    at = F.explode(F.arrays_zip("windows", "starts", "stops")).alias("at")
+    matched = stored(
+        rows.mapInArrow(_windows(min_words), schema)
+        .join(shared, "fingerprint", "left_semi")
+        .select("id", "text_hash", at)
+        .select(F.col("at.windows").alias("window"), "id", "text_hash", F.col("at.starts").alias("start"), F.col("at.stops").alias("stop")),
+        "windows",
     )
     place = F.struct("id", "text_hash", "start", "stop")
     earliest = matched.groupBy("window").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
@@ -105,6 +107,16 @@ def repeated_sentences(
     )
 
 
+def _fingerprints(min_words: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, bounds in blocks(batch.column("text")):
+                fingerprint = sentence_windows(data, bounds, min_words)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(fingerprint.view(np.int64))], ["fingerprint"])
+
+    return run
+
+
 def _windows(min_words: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +165,8 @@ def drop_repeated_lines(
     number of lines deleted in whole or in part. Rows equal in id and text count as one document and are treated
     alike. Null and empty texts stay as they are.
     """
-    spans = repeated_sentences(documents, id, text, min_words).withColumnsRenamed({"id": "_id", "text_hash": "_hash"})
+    spans = stored(repeated_sentences(documents, id, text, min_words), "repeated-sentences")
+    spans = spans.withColumnsRenamed({"id": "_id", "text_hash": "_hash"})
     rows = documents.drop("removed_lines").select(
         F.struct("*").alias("row"), F.col(id).alias("id"), F.xxhash64(text).alias("text_hash")
     )

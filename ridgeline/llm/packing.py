@@ -139,8 +139,8 @@ def pack_documents(
 
     ``tokenizer`` is a tiktoken file of byte-pair ranks that every executor can open. An
     example is the ids of ``prompt`` (if given; they bear no loss), those of ``text`` and the
-    id ``end``. Null texts are empty, so every row has at least one id. Repeated rows are
-    packed each on its own; other columns are left out. Rows are packed with others of their
+    id ``end``. Null texts are empty, so every row has at least one id; a text may be of any
+    length, also one that is all blanks. Repeated rows are packed each on its own; other columns are left out. Rows are packed with others of their
     partition: shuffle the input first if neighbours should not meet in a sequence.
 
     Returns ``id``, ``start`` (ids of the example before the piece), ``ids`` (little-endian
@@ -166,7 +166,7 @@ def pack_documents(
 
 def _pack(tokenizer: str, prompted: bool, end: int, limits: Limits) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_ranks(tokenizer).encode_ordinary
+        encode = load_ranks(tokenizer)
         packer = Packer(limits)
         keys: dict[int, tuple] = {}
         done: list[tuple] = []

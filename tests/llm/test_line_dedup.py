@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 from made_up import sentence
 from ridgeline.llm.line_dedup import drop_repeated_lines
+from ridgeline.sources.tables import read_table
 
 LINES = [sentence(n, 20) for n in range(200)]
 PASSAGE = LINES[:4]
@@ -55,3 +59,47 @@ def test_a_passage_inside_longer_lines(spark):
     assert got[0] == texts[0] and got[3] == texts[3]
     assert got[1] == [LINES[30], f"{others[2]} {others[3]}", LINES[31]]
     assert got[2] == [others[4], f"{four} {others[5]}"]
+
+
+def sentences(text):
+    """(number, sentence) of all that are not empty."""
+    parts = [part for line in text.split("\n") for part in re.split(r"(?<=[.!?]) ", line)]
+    return [(n, part) for n, part in enumerate(parts) if part]
+
+
+def shortest_runs(parts, min_words):
+    """First and last index of every run of enough words that has too few without either end."""
+    words = [len(re.findall(r"[^ \t\n\v\f\r]+", part)) for _, part in parts]
+    for first in range(len(parts)):
+        for last in range(first, len(parts)):
+            if sum(words[first : last + 1]) >= min_words:
+                yield first, last
+                break
+    for last in range(len(parts)):
+        for first in range(last, -1, -1):
+            if sum(words[first : last + 1]) >= min_words:
+                yield first, last
+                break
+
+
+def without_repeats(texts, min_words=50):
+    """The sentences that stay of each text, by comparing all runs of whole sentences."""
+    seen, kept = {}, {}
+    for id in sorted(texts):
+        parts = sentences(texts[id] or "")
+        gone = set()
+        for first, last in sorted(set(shortest_runs(parts, min_words))):
+            place = id, parts[first][0], parts[last][0]
+            origin = seen.setdefault(tuple(part for _, part in parts[first : last + 1]), place)
+            if origin[0] != id or parts[first][0] > origin[2]:
+                gone.update(range(first, last + 1))
+        kept[id] = [part for n, (_, part) in enumerate(parts) if n not in gone and part.strip()]
+    return kept
+
+
+def test_a_whole_table_equals_a_comparison_of_all_runs(spark, data_dir):
+    documents = read_table(spark, os.path.join(data_dir, "sf0.001"), "documents").select("doc_id", "text")
+    expected = without_repeats(dict(map(tuple, documents.collect())))
+    got = drop_repeated_lines(documents.repartition(3)).collect()
+    assert sum(r.removed_lines or 0 for r in got) > 0
+    assert {r.doc_id: [part for _, part in sentences(r.text or "") if part.strip()] for r in got} == expected

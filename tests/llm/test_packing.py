@@ -4,19 +4,39 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from made_up import odd_rows, sentence
 from ridgeline.llm.packing import Limits, pack_documents
 from ridgeline.llm.queries import default_tokenizer
+from ridgeline.llm.tokens import load_ranks
+
+
+@lru_cache
+def reference() -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def reference_ids(text: str) -> list[int]:
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return reference().encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        " " * 1_000_000 + "a",
+        "a" + "\n" * 150_000,
+        "b" + " \t" * 60_000 + "\n<|endoftext|>" + " " * 100_000 + "\u00e9 \x1c",
+        "<|endoftext|><|endoftext|> <|endoftext",
+        "",
+    ],
+)
+def test_ids_equal_those_of_the_tokenizer_library(text):
+    assert load_ranks(default_tokenizer())(text) == reference_ids(text)
 
 
 def sequences_of(packed) -> dict:
