@@ -107,3 +107,23 @@ def exact_avg(c: Column | str) -> Column:
     """Mean of the non-null values, from an order-independent decimal sum; null when none."""
     x = _col(c)
     return F.try_divide(exact_sum(x), F.count(x))
+
+
+def partial_sum(c: Column | str) -> Column:
+    """What ``merged_sum`` needs to know of some of the rows to give their ``exact_sum``."""
+    x = _col(c)
+    decimals = x.try_cast("decimal(38,8)")
+    exact = F.when(F.count(x) == F.count(decimals), F.try_sum(decimals))
+    return F.struct(F.count(x).alias("n"), exact.alias("exact"), F.sum(x).alias("plain"))
+
+
+def merged_sum(part: str) -> Column:
+    """The ``exact_sum`` of all rows whose ``partial_sum`` are in column ``part``."""
+    unknown = F.count_if((F.col(f"{part}.n") > 0) & F.col(f"{part}.exact").isNull())
+    exact = F.when(unknown == 0, F.try_sum(f"{part}.exact").cast("double"))
+    return F.coalesce(exact, F.sum(f"{part}.plain"))
+
+
+def merged_avg(part: str) -> Column:
+    """The ``exact_avg`` of all rows whose ``partial_sum`` are in column ``part``."""
+    return F.try_divide(merged_sum(part), F.sum(f"{part}.n"))

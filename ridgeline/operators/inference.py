@@ -19,9 +19,11 @@ from ridgeline.functions.parse import (
     INTEGER_PATTERN,
     NON_FINITE_PATTERN,
     blank_to_null,
+    try_date,
     try_int,
     try_timestamp,
 )
+from ridgeline.session import stored
 
 # Candidate types, in the order they are tried.
 CANDIDATES = ("int", "bigint", "double", "timestamp_ntz")
@@ -144,3 +146,37 @@ def strict_field(text: Column, kind: str) -> tuple[Column, Column]:
     else:
         return text, F.lit(False)
     return v, t.isNotNull() & v.isNull()
+
+
+def types_by_file(df: DataFrame, file: str = "source_file") -> DataFrame:
+    """Which type every column has in how many files, and which is safe for all of them.
+
+    One row per ``column_name`` and ``file_type`` found, with the number of ``files``, the
+    ``first_file`` in binary order and the ``safe_type`` of all values together. Dates count as
+    a type here, and a column without values in a file is ``none``. One scan: a file's values
+    are reduced to one row, and everything else is taken from those.
+    """
+    columns = [c for c in df.columns if c != file]
+    kinds = (*CANDIDATES, "date")
+
+    def fits(text: Column, kind: str) -> Column:
+        return try_date(text).isNotNull() if kind == "date" else _fits(text, kind)
+
+    states = []
+    for c in columns:
+        text = blank_to_null(F.col(c))
+        all_fit = [F.coalesce(F.every(F.when(text.isNotNull(), fits(text, kind))), F.lit(True)).alias(kind) for kind in kinds]
+        states.append(F.struct(F.lit(c).alias("column_name"), F.count(text).alias("n"), *all_fit))
+    per_file = df.groupBy(file).agg(F.array(*states).alias("states"))
+    per_file = stored(per_file.select(file, F.inline("states")), "file-types")
+
+    def first_kind(empty: str) -> Column:
+        found = F.lit("string")
+        for kind in reversed(kinds):
+            found = F.when(F.col(kind), kind).otherwise(found)
+        return F.when(F.col("n") > 0, found).otherwise(empty)
+
+    safe = per_file.groupBy("column_name").agg(F.sum("n").alias("n"), *[F.every(kind).alias(kind) for kind in kinds])
+    types = per_file.groupBy("column_name", first_kind("none").alias("file_type"))
+    types = types.agg(F.count(F.lit(1)).alias("files"), F.min(file).alias("first_file"))
+    return types.join(safe.select("column_name", first_kind("string").alias("safe_type")), "column_name")

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from ridgeline.functions.parse import try_double
 from ridgeline.schemas import RUN_MEASURES
 
-# A bare NaN or Infinity value (not inside a string) in a JSON document.
-NON_FINITE_JSON = r"([:\[,]\s*)-?(NaN|Infinity)(?=\s*[,}\]])"
+# A string, or a bare NaN or Infinity outside of any, in a JSON document.
+STRING_OR_NON_FINITE = r'("(?:[^"\\]++|\\.)*+")|NaN|-?Infinity'
+# Fields of a run record, read by a parser that takes the last of repeated keys.
+RECORD_FIELDS = ["run_id", "timestamp", "stack", "dataset", *RUN_MEASURES, "latency_sec", "ok"]
 
 RUN_COLUMNS = [
     "_file",
@@ -46,24 +48,37 @@ def with_document(files: DataFrame) -> DataFrame:
     """Adds ``_doc`` (the parsed document, null when invalid) and ``_keys`` (top-level
     keys, null unless the document is an object).
 
-    The parser stops behind the first document, so each text is parsed as the only element
-    of a list; text behind the document makes it invalid. Bare NaN and Infinity values,
-    which the parser refuses, are read as null numbers; a text that parses is left as it is.
+    A text is one document if it can stand as one value of an object. Bare NaN and
+    Infinity values, which the parser refuses, are read as null numbers; text in quotes stays
+    as it is. Of repeated keys the last counts.
     """
-    whole = F.concat(F.lit("["), F.col("content"), F.lit("]"))
-    finite = F.regexp_replace(whole, NON_FINITE_JSON, "$1null")
-    text = F.when(F.try_parse_json(whole).isNotNull(), whole).otherwise(finite)
-    listed = files.withColumn("_text", text).withColumn("_list", F.try_parse_json("_text"))
-    alone = F.try_variant_get("_list", "$[1]", "variant").isNull()
-    doc = F.when(alone, F.try_variant_get("_list", "$[0]", "variant"))
-    inner = F.expr("substr(_text, 2, length(_text) - 2)")
+    text = F.when(_is_document("content"), F.col("content")).otherwise(_finite("content"))
+    whole = files.withColumn("_text", text).withColumn("_text", F.when(_is_document("_text"), F.col("_text")))
+    record = F.from_json("_text", ", ".join(f"{name} variant" for name in RECORD_FIELDS))
     return (
-        listed.withColumn("_doc", doc)
-        .withColumn("_keys", F.when(F.col("_doc").isNotNull(), F.json_object_keys(inner)))
-        .drop("_text", "_list")
+        whole.withColumn("_doc", F.coalesce(F.try_parse_json("_text"), F.try_parse_json(F.to_json(record))))
+        .withColumn("_keys", F.json_object_keys("_text"))
+        .drop("_text")
     )
 
 
+def _is_document(text: str) -> Column:
+    """Whether the text is one JSON document and nothing else."""
+    # the parser stops where the object ends, so a text that ends it early hides the last key
+    inside = F.json_object_keys(F.concat(F.lit('{"text":'), F.col(text), F.lit(',"end":0}')))
+    return F.coalesce(inside == F.array(F.lit("text"), F.lit("end")), F.lit(False))
+
+
+def _finite(text: str) -> Column:
+    """The JSON text with null for each bare NaN or Infinity.
+
+    Every string and every such value gets a mark behind it that JSON never contains; a mark
+    that is not behind a string then stands for the value.
+    """
+    marked = F.regexp_replace(text, STRING_OR_NON_FINITE, "$1\0")
+    return F.replace(F.replace(marked, F.lit('"\0'), F.lit('"')), F.lit("\0"), F.lit("null"))
+
+
 def _has_key(name: str) -> Column:
     return F.coalesce(F.array_contains("_keys", name), F.lit(False))
 

@@ -18,6 +18,9 @@ from ridgeline.operators.stats import (
     trim_outliers,
     ttest_ind,
 )
+from ridgeline.plans.runs import runs_report_from_folder
+from ridgeline.schemas import RUN_MEASURES
+from ridgeline.sources.files import summary_scan
 from ridgeline.sources.tables import read_table
 
 BY = ["dataset_group", "stack"]
@@ -65,7 +68,11 @@ def fastest_stack(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_stacks(spark: SparkSession, root: str) -> DataFrame:
     """Per size group: both stacks' intervals, the t-test between them and the faster one."""
-    s = samples(spark, root)
+    return compare_arms(samples(spark, root))
+
+
+def compare_arms(s: DataFrame) -> DataFrame:
+    """``compare_stacks`` for any latency samples with size group and stack."""
     test = ttest_ind(s, VALUE, "stack", ARM_A, ARM_B, ["dataset_group"])
     ci = mean_ci(s.filter(F.col("stack").isin(ARM_A, ARM_B)), VALUE, BY, 0.95)
     sides = ci.groupBy("dataset_group").agg(
@@ -100,6 +107,18 @@ def compare_stacks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def folder_study(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The whole study of a folder tree of JSON result files: reports, then both stacks compared.
+
+    Writes the four reports of ``runs_report_job`` below ``out`` and takes the samples from the
+    written summary of all runs, so that the comparison is that of the published figures.
+    Files that are unreadable or no run records are passed over; without any record it fails.
+    """
+    reports = runs_report_from_folder(spark, folder, out)
+    runs = summary_scan(spark, reports["summary_all"], RUN_MEASURES)
+    return compare_arms(latency_samples(runs, VALUE, BY).where(F.abs(VALUE) < float("inf")))
+
+
 def latency_outlier_trim(spark: SparkSession, root: str) -> DataFrame:
     """Latency summary per size group and stack after trimming 3-sigma outliers."""
     return trim_outliers(samples(spark, root), VALUE, BY, k=3.0, min_values=3)

@@ -7,6 +7,7 @@ folder tree of JSON files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from ridgeline.operators.runs import (
     validate_run_files,
 )
 from ridgeline.schemas import RUN_MEASURES, RUNS
-from ridgeline.session import ensure_checkpoint_dir, fresh_path
+from ridgeline.session import ensure_checkpoint_dir, fresh_path, stored
 from ridgeline.sinks.files import write_csv, write_csv_split, write_runs_json
 from ridgeline.sources.files import json_scan_recursive
 from ridgeline.sources.tables import read_table
@@ -226,3 +227,63 @@ def runs_upsert(spark: SparkSession, root: str) -> DataFrame:
     first = upsert_latest(spark, runs, None)
     second = upsert_latest(spark, runs, first)
     return spark.read.parquet(second).select(*UPSERT_COLUMNS)
+
+
+MONITOR = (
+    "month string, dataset_group string, stack string, n_month bigint, n_total bigint, "
+    "p95 double, p99 double, sketch binary"
+)
+#: Size of the quantile sketches: ranks are off by less than half a percent.
+SKETCH_SIZE = 1000
+
+
+def add_latency_month(runs: DataFrame, month: str, store: str) -> None:
+    """Brings the latency quantiles at ``store`` up to date with the runs of one month.
+
+    ``runs`` are that month's run records. Each size group and stack has a sketch of its
+    latencies so far; the month's own sketch is merged into it, and no earlier run is read.
+    Adding a month again replaces its rows; months have to be added in order.
+    """
+    spark = runs.sparkSession
+    finite = F.abs("latency_total_s") < float("inf")
+    new = runs.where(F.col("stack").isNotNull() & finite).groupBy("dataset_group", "stack").agg(
+        F.count(F.lit(1)).alias("n_month"), F.kll_sketch_agg_double("latency_total_s", F.lit(SKETCH_SIZE)).alias("new")
+    )
+    before = read_latency_months(spark, store).where(F.col("month") < month).groupBy("dataset_group", "stack")
+    before = before.agg(F.max_by(F.struct("n_total", "sketch"), "month").alias("before"))
+    merged = F.when(F.col("before").isNull(), F.col("new")).otherwise(F.kll_sketch_merge_double("before.sketch", "new"))
+    quantile = {p: F.kll_sketch_get_quantile_double("sketch", F.lit(p)) for p in (0.95, 0.99)}
+    state = new.join(before, ["dataset_group", "stack"], "left").withColumn("sketch", merged)
+    state = state.select(
+        "dataset_group",
+        "stack",
+        "n_month",
+        (F.col("n_month") + F.coalesce("before.n_total", F.lit(0))).alias("n_total"),
+        quantile[0.95].alias("p95"),
+        quantile[0.99].alias("p99"),
+        "sketch",
+    )
+    # a month's folder is replaced as a whole once its new rows are complete
+    stored(state, "latency-month").coalesce(1).write.mode("overwrite").parquet(f"{store}/month={month}")
+
+
+def read_latency_months(spark: SparkSession, store: str) -> DataFrame:
+    """The latency quantiles after each month, with the sketches they come from."""
+    try:
+        months = spark.read.schema(MONITOR).parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], MONITOR)
+        raise
+    return months.select("month", *[c for c in months.columns if c != "month"])
+
+
+def runs_latency_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """95th and 99th percentile of latency per size group and stack after each month, updated
+    month by month with the result files last changed in it (UTC)."""
+    store = fresh_path(spark, "latency_months")
+    files = run_files(spark, root)
+    month = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("modified_at").cast("timestamp_ntz")), "yyyy-MM")
+    for row in files.select(month.alias("month")).distinct().orderBy("month").collect():
+        add_latency_month(parse_runs(files.where(month == row.month)), row.month, store)
+    return read_latency_months(spark, store).drop("sketch")

@@ -17,7 +17,9 @@ from ridgeline.functions.parse import (
     day_bucket,
     exact_avg,
     exact_sum,
+    merged_sum,
     month_text,
+    partial_sum,
     path_segment,
     wall_clock_seconds,
     year_text,
@@ -38,6 +40,7 @@ from ridgeline.session import fresh_path
 from ridgeline.sinks.files import write_partitioned, write_single
 from ridgeline.sinks.versions import current_version, publish
 from ridgeline.sources.files import csv_scan_multi, with_relative_path
+from ridgeline.sources.layouts import csv_scan_layouts
 from ridgeline.sources.tables import read_table
 
 DAILY_COLUMNS = ["day", "trips", "avg_distance", "revenue", "y", "m"]
@@ -256,15 +259,14 @@ def trips_revenue_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
     """
     clean = trips_clean(spark, root)
     daily = clean.groupBy(F.to_date("pickup_ts").alias("d")).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum(F.col("total_amount").cast("decimal(38,8)")).alias("revenue"),
+        F.count(F.lit(1)).alias("trips"), partial_sum("total_amount").alias("revenue")
     )
     spread = daily.select(
         F.explode(F.sequence(F.lit(0), F.lit(6))).alias("k"), "d", "trips", "revenue"
     ).select(F.date_add("d", F.col("k")).alias("target"), "k", "trips", "revenue")
     rolled = spread.groupBy("target").agg(
         F.sum("trips").alias("trips_7d"),
-        F.sum("revenue").cast("double").alias("revenue_7d"),
+        merged_sum("revenue").alias("revenue_7d"),
         F.count(F.lit(1)).cast("int").alias("days_7d"),
         F.max(F.col("k") == 0).alias("present"),
     )
@@ -572,10 +574,59 @@ def trips_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_views(spark: SparkSession, raw: DataFrame, prefix: str = "taxi") -> DataFrame:
     """Registers the raw, clean and daily stages as temporary views ``<prefix>_raw``,
-    ``<prefix>_clean`` and ``<prefix>_daily`` for SQL, and returns the daily frame."""
+    ``<prefix>_clean`` and ``<prefix>_daily`` for SQL, and returns the daily frame.
+
+    The raw stage has every field as text, and beside it the typed ``pickup_ts``, ``dropoff_ts``
+    and ``amount`` (null where the text does not parse).
+    """
     clean = clean_trips(raw)
     daily = trips_daily(clean).select(*DAILY_COLUMNS)
-    raw.createOrReplaceTempView(f"{prefix}_raw")
+    typed = trip_typed_columns()
+    times = {name: typed[name] for name in ("pickup_ts", "dropoff_ts")}
+    raw.withColumns(times | {"amount": typed["total_amount"]}).createOrReplaceTempView(f"{prefix}_raw")
     clean.createOrReplaceTempView(f"{prefix}_clean")
     daily.createOrReplaceTempView(f"{prefix}_daily")
     return daily
+
+
+def trips_refund_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per pick-up date over all raw rows with a pick-up time: rows, kept trips, refunds and
+    unreadable amounts, with revenue, refunds and what is left of the revenue.
+
+    The dates come from the raw stage by name, in one scan; dates without clean trips are
+    included.
+    """
+    stage_views(spark, raw_trips(spark, root))
+    amount = F.col("amount")
+    kept, refund = F.when(amount >= 0, amount), F.when(amount < 0, amount)
+    days = spark.table("taxi_raw").where("pickup_ts is not null").groupBy(day_bucket("pickup_ts").alias("day"))
+    audit = days.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count(kept).alias("trips"),
+        F.count(refund).alias("refunds"),
+        F.count_if(amount.isNull()).alias("no_amount"),
+        F.coalesce(exact_sum(kept), F.lit(0.0)).alias("revenue"),
+        F.coalesce(exact_sum(refund), F.lit(0.0)).alias("refund_amount"),
+    )
+    return audit.withColumn("net_revenue", F.round(F.col("revenue") + F.col("refund_amount"), 6))
+
+
+#: Names under which files of other taxi services have the columns of the trip layout.
+TRIP_ALIASES = {
+    "tpep_pickup_datetime": ["lpep_pickup_datetime"],
+    "tpep_dropoff_datetime": ["lpep_dropoff_datetime"],
+}
+TRIP_NEEDED = ("tpep_pickup_datetime", "trip_distance", "total_amount")
+
+
+def trips_etl_layouts(
+    spark: SparkSession, paths, out: str, root: str | None = None, recursive: bool = False, **options
+) -> EtlCounts:
+    """The trip job over raw CSV files of different layouts: columns are matched by name.
+
+    Fails, before anything is written, on a file whose header lacks the pick-up time, the
+    distance or the amount. Other missing columns read as null, further ones are left out.
+    """
+    wanted = {c: TRIP_ALIASES.get(c, []) for c in TRIP_RAW_COLUMNS}
+    raw = csv_scan_layouts(spark, paths, wanted, TRIP_NEEDED, root=root, recursive=recursive, **options)
+    return trips_etl(raw, out)

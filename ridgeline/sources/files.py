@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,25 +175,16 @@ def zones_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def json_scan_recursive(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
-    """Every ``glob`` file under ``root`` at any depth, one row per file.
+    """Every ``glob`` file under ``root`` at any depth, one row per file, whatever its name.
 
     Returns ``path`` (relative to ``root``, '/' separators), ``content`` (the whole file
     text) and ``modified_at``. Unreadable files are skipped; JSON validity is checked later
     by the run parser, so an invalid file still shows up with its verdict.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", glob)
-        .option("ignoreCorruptFiles", True)
-        .option("wholetext", True)
-        .text(root)
-    )
-    raw = with_relative_path(raw, root, "path")
-    return raw.select(
-        "path",
-        F.col("value").alias("content"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
+    from ridgeline.sources.folders import FolderTexts
+
+    spark.dataSource.register(FolderTexts)
+    return spark.read.format(FolderTexts.name()).option("glob", glob).load(root)
 
 
 def input_volume(spark: SparkSession, paths: str | Iterable[str], glob: str = "*") -> DataFrame:
@@ -230,15 +222,30 @@ def csv_skip_malformed(
     """Reads CSV files under declared field types and skips every malformed line.
 
     A line is malformed when it has another number of fields than declared or when a
-    non-blank field does not parse as its type (see ``strict_field``). Header lines are
-    dropped. Lines are read one by one, so quoted fields may not contain line breaks.
+    non-blank field does not parse as its type (see ``strict_field``). Every file begins with
+    a header, whose order is its own; other names than those declared fail the read. Lines are
+    read one by one, so quoted fields may not contain line breaks.
     Returns (typed rows, one-row count of kept and skipped lines).
     """
+    from ridgeline.session import stored
+    from ridgeline.sources.layouts import files_by_header
+
+    checked = []
+    for names, files in files_by_header(spark, paths, sep, "*"):
+        if sorted(names) != sorted(name for name, _ in fields):
+            raise ValueError(f"the header of {files[0]} is not {sep.join(name for name, _ in fields)}")
+        checked.append(_strict_lines(spark.read.text(files), names, fields, sep))
+    rows = stored(reduce(DataFrame.unionByName, checked), "strict-lines")
+    counts = rows.agg(F.count_if(~F.col("_bad")).alias("kept"), F.count_if(F.col("_bad")).alias("skipped"))
+    return rows.filter(~F.col("_bad")).drop("_bad"), counts
+
+
+def _strict_lines(lines: DataFrame, names: list[str], fields: Sequence[tuple[str, str]], sep: str) -> DataFrame:
+    """Lines under one header as typed ``fields``, with ``_bad`` for malformed ones."""
     from ridgeline.operators.inference import strict_field
 
-    names = [n for n, _ in fields]
-    header = sep.join(names)
-    lines = spark.read.text(_as_list(paths)).filter(F.col("value") != header)
+    header = next(iter(lines.take(1))).value
+    lines = lines.filter(F.col("value") != header)
     text_schema = ", ".join(f"`{n}` string" for n in names)
     unquoted = F.regexp_replace("value", r'"([^"]|"")*"', "")
     n_fields = F.size(F.split(unquoted, re.escape(sep), -1))
@@ -251,16 +258,14 @@ def csv_skip_malformed(
         v, b = strict_field(F.col(f"t.`{n}`"), kind)
         typed.append(v.alias(n))
         bad = bad | b
-    checked = parsed.select(*typed, bad.alias("_bad")).persist()
-    counts = checked.agg(
-        F.count_if(~F.col("_bad")).alias("kept"), F.count_if(F.col("_bad")).alias("skipped")
-    )
-    return checked.filter(~F.col("_bad")).drop("_bad"), counts
+    return parsed.select(*typed, bad.alias("_bad"))
 
 
 def csv_scan_infer(spark: SparkSession, paths: str | Iterable[str], sep: str = ",") -> DataFrame:
     """CSV files with column types inferred by Spark from every row (an extra pass).
 
+    Every file must have the same header; one with other names or another order fails the read.
+
     Inferred timestamps are read again as zone-less wall-clock times, so the session
     time zone and clock changes do not shift them.
     """
@@ -273,6 +278,7 @@ def csv_scan_infer(spark: SparkSession, paths: str | Iterable[str], sep: str = "
     return (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("enforceSchema", False)
         .schema(", ".join(fields))
         .csv(_as_list(paths))
     )
