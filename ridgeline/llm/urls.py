@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.session import ensure_checkpoint_dir
+from ridgeline.session import ensure_checkpoint_dir, stored
 
 
 def host_of(url: str) -> Column:
@@ -43,14 +43,15 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def path_templates(
-    pages: DataFrame, depth: int = 6, min_labelled: int = 20, difference: float = 6.63
+    pages: DataFrame, min_labelled: int = 20, difference: float = 6.63
 ) -> DataFrame:
     """Template of every host and path: ``host``, ``path``, ``template``, ``good``, ``labelled``.
 
     ``pages`` has ``host``, ``path`` and ``good`` (true, false or null if not labelled). A
     segment stays literal if at least ``min_labelled`` pages below it have labels and their
     share of good ones differs from that of its siblings by a chi-square of ``difference``.
-    Segments behind the first ``depth`` are one wildcard ``**``. ``good`` and ``labelled``
+    Levels are split one after another for as long as any branch has labelled pages enough to be
+    told apart; all segments behind that are one wildcard ``**``. ``good`` and ``labelled``
     count the labelled pages of the whole template.
     """
     ensure_checkpoint_dir(pages.sparkSession)
@@ -61,9 +62,12 @@ def path_templates(
         .withColumn("template", F.lit(""))
         .checkpoint()
     )
-    deepest = paths.agg(F.max(F.size("segments"))).first()[0] or 0
-    for level in range(min(deepest, depth)):
+    level = 0
+    while True:
         segment = F.get("segments", F.lit(level))
+        deeper = paths.where(segment.isNotNull()).groupBy("host", "template")
+        if deeper.agg(F.sum("labelled").alias("labelled")).where(F.col("labelled") > min_labelled).isEmpty():
+            break
         branches = paths.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment"))
         branches = branches.agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled"))
         branches = branches.where(F.col("labelled") >= min_labelled)
@@ -72,10 +76,11 @@ def path_templates(
         a, n, all_a, all_n = (F.col(c).cast("double") for c in ("good", "labelled", "all_good", "all_labelled"))
         apart = all_n * F.pow(a * (all_n - n) - (all_a - a) * n, F.lit(2.0))
         chance = n * (all_n - n) * all_a * (all_n - all_a)
-        literal = (
+        literal = stored(
             branches.join(parents, ["host", "template"])
             .where((chance > 0) & (apart >= difference * chance))
-            .select("host", "template", F.col("segment").alias("literal"))
+            .select("host", "template", F.col("segment").alias("literal")),
+            "segments",
         )
         same = ["host", "template"]
         joined = paths.withColumn("literal", segment).join(
@@ -84,11 +89,12 @@ def path_templates(
         name = F.when(F.col("kept"), F.col("literal")).otherwise("*")
         grown = F.when(F.col("literal").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name))
         paths = joined.withColumn("template", grown).drop("literal", "kept").checkpoint()
-    if deepest > depth:
-        tail = F.concat("template", F.lit("/**"))
-        paths = paths.withColumn("template", F.when(F.size("segments") > depth, tail).otherwise(F.col("template")))
+        level += 1
+    tail = F.concat("template", F.lit("/**"))
+    paths = paths.withColumn("template", F.when(F.size("segments") > level, tail).otherwise(F.col("template")))
     totals = paths.groupBy("host", "template").agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled"))
-    return paths.select("host", "path", "template").join(totals, ["host", "template"])
+    # stored, so that Spark knows its size and can split the paths of a large host over tasks
+    return paths.select("host", "path", "template").join(stored(totals, "templates"), ["host", "template"])
 
 
 def judge_urls(

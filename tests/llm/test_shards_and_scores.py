@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from zlib import crc32
@@ -16,6 +17,7 @@ from ridgeline.llm.licences import scan_licences
 from ridgeline.llm.quality import fit_quality, score_quality
 from ridgeline.llm.sharding import assign_shards
 from ridgeline.llm.urls import judge_urls
+from ridgeline.sources.tables import read_table
 
 
 def test_shards_follow_weights_and_grow_by_moving_few(spark):
@@ -63,6 +65,15 @@ def test_licences_come_from_the_file_else_the_nearest_directory(spark):
     assert {r.path: (r.licence, r.origin) for r in got} == {path: (name, origin) for path, (_, name, origin) in files.items()}
 
 
+def test_a_deep_path_segment_decides_a_verdict(spark):
+    urls = [f"http://a.org/{'x/' * 9}{kind}/{n}" for kind in ("good", "bad") for n in range(100)]
+    urls += ["http://a.org/" + "y/" * 3000, "http://a.org", "http://a.org/" + "/" * 50]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(n, int(n < 100)) for n in range(0, 200, 2)], "doc_id long, quality int")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, labels).collect()}
+    assert [got[n] for n in range(200)] == ["allow"] * 100 + ["block"] * 100 and len(got) == len(urls)
+
+
 def test_quality_is_learnt_from_labels_and_covers_the_whole_text(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
@@ -71,6 +82,14 @@ def test_quality_is_learnt_from_labels_and_covers_the_whole_text(spark, data_dir
     right = sum(r.predicted == labels[r.doc_id] for r in held_out) / len(held_out)
     share = sum(labels[r.doc_id] for r in held_out) / len(held_out)
     assert right >= 0.9 and right > share
+    # the letters of good texts in random order are no good text
+    good = [r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect() if labels.get(r.doc_id) == 1]
+    draw = random.Random(4)
+    garbled = ["".join(draw.sample(text, len(text))) for text in good]
+    network = fit_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    texts = spark.createDataFrame([(n, t) for n, t in enumerate(good + garbled)], "doc_id long, text string")
+    scores = [r.score for r in score_quality(texts, network).orderBy("doc_id").collect()]
+    assert np.mean(np.array(scores[: len(good)]) >= 0.3) > 0.95 > 0.1 > np.mean(np.array(scores[len(good) :]) >= 0.3)
     # made-up rubbish is found at the end of a long text as well
     good, bad = ([sentence(k, 60) for k in range(80)], ["zq#%% 00 !! " * 30] * 80)
     rows = [(n, text, int(n < 80)) for n, text in enumerate(good + bad)]
@@ -82,8 +101,8 @@ def test_quality_is_learnt_from_labels_and_covers_the_whole_text(spark, data_dir
 
 
 def test_exchange_never_lowers_the_likelihood():
-    random = np.random.default_rng(3)
-    pairs = random.poisson(3, (42, 42)) * random.integers(0, 2, (42, 1))
+    draw = np.random.default_rng(3)
+    pairs = draw.poisson(3, (42, 42)) * draw.integers(0, 2, (42, 1))
 
     def likelihood(group):
         moves = np.zeros((6, 6))
