@@ -127,3 +127,14 @@ def merged_sum(part: str) -> Column:
 def merged_avg(part: str) -> Column:
     """The ``exact_avg`` of all rows whose ``partial_sum`` are in column ``part``."""
     return F.try_divide(merged_sum(part), F.sum(f"{part}.n"))
+
+
+def weighted_sum(c: Column | str, times: Column) -> Column:
+    """Sum of doubles that each count ``times``, in decimal like ``exact_sum``.
+
+    Groups with a value from 1e19 on get a plain double sum.
+    """
+    x = _col(c)
+    decimals = x.try_cast("decimal(27,8)")
+    exact = F.when(F.count(x) == F.count(decimals), F.try_sum(decimals * times.cast("decimal(10,0)")).cast("double"))
+    return F.coalesce(exact, F.sum(x * times))

@@ -5,19 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.operators.cleaning import clean_reviews, clean_trips
+from ridgeline.functions.parse import day_bucket, weighted_sum
+from ridgeline.operators.cleaning import clean_reviews, clean_trips, trip_typed_columns, trips_keep
 from ridgeline.operators.kpis import reviews_daily, trips_daily
 from ridgeline.operators.reconcile import reconcile, reconcile_verdict
 from ridgeline.plans.reviews import raw_reviews
 from ridgeline.plans.trips import raw_trips
+from ridgeline.session import stored
 
 TOLERANCE = 1e-6
 
 
 def _trip_sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Daily KPIs over all raw rows and over distinct ones, from one scan of the rows.
+
+    Equal rows are counted, and then count that often on the left and once on the right.
+    """
     raw = raw_trips(spark, root)
-    left = trips_daily(clean_trips(raw))
-    right = trips_daily(clean_trips(raw.distinct()))
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    typed = copies.withColumns(trip_typed_columns()).where(trips_keep(F.col("pickup_ts"), F.col("total_amount")))
+    sides = {}
+    for side, times in (("left", F.col("copies")), ("right", F.lit(1))):
+        trips = F.when(F.col("trip_distance").isNotNull(), times)
+        sides[f"{side}_trips"] = F.sum(times)
+        sides[f"{side}_avg_distance"] = F.try_divide(weighted_sum("trip_distance", times), F.sum(trips))
+        sides[f"{side}_revenue"] = weighted_sum("total_amount", times)
+    daily = typed.groupBy(day_bucket("pickup_ts").alias("day")).agg(*[value.alias(name) for name, value in sides.items()])
+    daily = stored(daily, "reconciled-days")
+    left, right = (
+        daily.select("day", *[F.col(f"{side}_{c}").alias(c) for c in ("trips", "avg_distance", "revenue")])
+        for side in ("left", "right")
+    )
     return left, right
 
 

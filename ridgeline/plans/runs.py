@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridgeline.operators.ranking import sorted_row_numbers
 from ridgeline.operators.runs import (
@@ -21,7 +22,7 @@ from ridgeline.operators.runs import (
 )
 from ridgeline.schemas import RUN_MEASURES, RUNS
 from ridgeline.session import ensure_checkpoint_dir, fresh_path, stored
-from ridgeline.sinks.files import write_csv, write_csv_split, write_runs_json
+from ridgeline.sinks.files import write_csv, write_csv_split, write_partitioned, write_runs_json
 from ridgeline.sources.files import json_scan_recursive
 from ridgeline.sources.tables import read_table
 
@@ -202,31 +203,49 @@ UPSERT_COLUMNS = [
 ]
 
 
-def upsert_latest(spark: SparkSession, incoming: DataFrame, target: str | None) -> str:
-    """Merges run rows (with ``modified_at``) into the table at ``target``: one row per
-    run id, the latest ``modified_at`` winning and ties going to the ``_file`` that sorts
-    last. Writes the merged table as a new version and returns its path.
+#: Folders of the run table; a merge rewrites only those that hold a changed run.
+UPSERT_BUCKETS = 64
 
-    The winner per run id is a ``max`` over a (modified_at, _file) struct, a plain
-    aggregation with map-side combine, so merging the same rows again changes nothing.
+
+def upsert_latest(incoming: DataFrame, target: str) -> int:
+    """Merges run rows (with ``modified_at``) into the standing table at ``target``: one row per
+    run id, the latest ``modified_at`` winning and ties going to the ``_file`` that sorts last.
+
+    Runs lie in folders by a hash of their id. Only folders in which a run is new or has changed
+    are written, so merging the same rows again writes nothing. Returns their number.
     """
-    rows = incoming.filter(F.col("run_id").isNotNull()).select(*UPSERT_COLUMNS, "modified_at")
-    if target is not None:
-        rows = rows.unionByName(spark.read.parquet(target))
-    rest = UPSERT_COLUMNS[2:]
-    best = rows.groupBy("run_id").agg(F.max(F.struct("modified_at", "_file", *rest)).alias("_w"))
-    merged = best.select("run_id", "_w._file", *[f"_w.{c}" for c in rest], "_w.modified_at")
-    path = fresh_path(spark, "runs_current")
-    merged.write.mode("errorifexists").parquet(path)
-    return path
+    spark, rest = incoming.sparkSession, UPSERT_COLUMNS[2:]
+    bucket = F.pmod(F.xxhash64("run_id"), F.lit(UPSERT_BUCKETS)).cast("int").alias("bucket")
+    rows = incoming.where("run_id is not null").select(*UPSERT_COLUMNS, "modified_at", bucket)
+    current = read_upserted(spark, target, rows.schema)
+    best = F.max(F.struct("modified_at", "_file", *rest)).alias("last")
+    merged = rows.unionByName(current).groupBy("bucket", "run_id").agg(best)
+    merged = stored(merged.select("run_id", "last._file", *[f"last.{c}" for c in rest], "last.modified_at", "bucket"), "runs")
+    changed = [r.bucket for r in merged.exceptAll(current).select("bucket").distinct().collect()]
+    if changed:
+        rows = merged.where(F.col("bucket").isin(changed))
+        write_partitioned(rows, target, ["bucket"], dynamic=True, layout="cluster")
+    return len(changed)
+
+
+def read_upserted(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The run table at ``target``; empty before the first merge."""
+    try:
+        return spark.read.schema(schema).parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def runs_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current-run table after merging all parsed runs twice (the rerun is a no-op)."""
-    runs = parse_runs(run_files(spark, root), keep=("modified_at",))
-    first = upsert_latest(spark, runs, None)
-    second = upsert_latest(spark, runs, first)
-    return spark.read.parquet(second).select(*UPSERT_COLUMNS)
+    """The current-run table after merging all parsed runs twice (the rerun writes nothing)."""
+    target = fresh_path(spark, "runs_current")
+    runs = stored(parse_runs(run_files(spark, root), keep=("modified_at",)), "parsed-runs")
+    for _ in range(2):
+        upsert_latest(runs, target)
+    schema = runs.select(*UPSERT_COLUMNS, F.lit(0).alias("bucket")).schema
+    return read_upserted(spark, target, schema).select(*UPSERT_COLUMNS)
 
 
 MONITOR = (

@@ -94,3 +94,27 @@ def test_run_records_with_odd_json(spark):
     assert runs["3.json"].stack == "b" and runs["3.json"].latency_total_s == 1.0
     assert (runs["4.json"].stack, runs["4.json"].dataset) == ("x: NaN, y", '"Infinity')
     assert runs["4.json"].latency_total_s is None and runs["4.json"].t_agg_s is None
+
+
+def test_a_merge_writes_only_folders_with_changed_runs(spark, workdir):
+    from ridgeline.plans.runs import UPSERT_COLUMNS, read_upserted, upsert_latest
+
+    kinds = {"timestamp": "timestamp", "latency_total_s": "double", "volume_gb_disk": "double"}
+    kinds |= {"throughput_gb_min": "double", "peak_rss_mb": "double", "modified_at": "timestamp"}
+    columns = [*UPSERT_COLUMNS, "modified_at"]
+
+    def runs(*rows):
+        values = [
+            tuple({"run_id": id, "_file": file, "latency_total_s": x, "modified_at": dt.datetime(2025, 1, day)}.get(c) for c in columns)
+            for id, file, x, day in rows
+        ]
+        return spark.createDataFrame(values, ", ".join(f"{c} {kinds.get(c, 'string')}" for c in columns))
+
+    target = f"{workdir}/runs"
+    first = runs(*[(f"r{n}", "a", 1.0, 2) for n in range(500)], (None, "a", 1.0, 2))
+    assert upsert_latest(first, target) == 64 and upsert_latest(first, target) == 0
+    later = runs(("r1", "b", 2.0, 3), ("r2", "b", 3.0, 1), ("r3", "b", 4.0, 2), ("r3", "a", 5.0, 2))
+    assert upsert_latest(later, target) in (1, 2)
+    schema = first.selectExpr("*", "0 as bucket").schema
+    found = {r.run_id: r.latency_total_s for r in read_upserted(spark, target, schema).collect()}
+    assert len(found) == 500 and [found[f"r{n}"] for n in range(4)] == [1.0, 2.0, 1.0, 4.0]
