@@ -1,7 +1,8 @@
 """Brown class-based bigram language model.
 
-Exchange clustering assigns the most frequent words to classes. All other words share one
-class, and so do text ends. A text's probability is the product of class transitions and of
+Exchange clustering assigns the most frequent words to classes. Every other word that is not
+rare then joins the class that fits best between its neighbours, by counts over the whole corpus.
+Rare words share one class, and so do text ends. A text's probability is the product of class transitions and of
 each word's share in its class. Word counts cover the whole training corpus: frequent words
 are looked up in a bounded table inside the tasks, all others by a join.
 """
@@ -27,7 +28,7 @@ MERGE_ROWS = 1 << 21
 
 @dataclass
 class ClassModel:
-    """Counts of a corpus and the classes of its frequent words.
+    """Counts of a corpus and the classes of its words.
 
     ``counts`` has a row for each word of the corpus; ``frequent`` (sorted hashes) and
     ``frequent_counts`` hold the most frequent of them. ``clustered`` are the sorted hashes
@@ -52,13 +53,15 @@ def fit_classes(
     text: str = "text",
     clustered: int = 2000,
     classes: int = 40,
+    min_count: int = 3,
     lookup: int = 1 << 20,
 ) -> ClassModel:
     """Learn from every text of ``documents``; null texts are empty.
 
-    ``clustered`` words get one of ``classes`` classes; ``lookup`` bounds the table of
-    frequent words that tasks hold, which changes speed and memory but no result. Words are
-    separated by white space, with A-Z in lower case.
+    The ``clustered`` most frequent words are exchanged between ``classes`` classes. All others
+    with at least ``min_count`` occurrences then get one of these classes too, as far as they are
+    among the ``lookup`` most frequent words, of which tasks hold a table. Words are separated by
+    white space, with A-Z in lower case.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(text).alias("text"))
@@ -80,18 +83,14 @@ def fit_classes(
     top = np.sort(np.lexsort((word, -count))[:clustered])
     n_texts = documents.count()
     n = len(top)
-    pairs = np.zeros((n + 2, n + 2), np.int64)
-    found = (
-        texts.mapInArrow(_count_pairs(word[top]), "pair long, count long")
-        .groupBy("pair")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
-    )
-    pairs.ravel()[found["pair"].to_numpy()] = found["count"].to_numpy()
-    groups = exchange(pairs, classes)
+    groups = exchange(_pairs(texts, word[top], np.arange(n + 2)), classes)
+    chosen = np.union1d(top, np.flatnonzero(count >= min_count))
+    if len(chosen) > n:
+        joined = _join_classes(texts, word[top], groups, np.bincount(groups[:n], count[top], classes), word[chosen])
+        joined[np.searchsorted(chosen, top)] = groups[:n]
+        groups, top, n = np.append(joined, groups[n:]), chosen, len(chosen)
+    moves = _pairs(texts, word[top], groups)
     k = classes + 2
-    moves = np.zeros((k, k))
-    np.add.at(moves, (groups[:, None], groups[None, :]), pairs)
     transitions = np.log10((moves + 0.5) / (moves.sum(1, keepdims=True) + 0.5 * k))
     totals = np.bincount(groups[:n], count[top], k)
     others = size.tokens - int(count[top].sum())
@@ -103,6 +102,44 @@ def fit_classes(
     )
 
 
+def _pairs(texts: DataFrame, known: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """How often a token of group j follows one of group i, over all texts.
+
+    ``groups`` are those of the ``known`` words, of all other words and of ends.
+    """
+    k = int(groups[-1]) + 1
+    pairs = np.zeros((k, k), np.int64)
+    counted = texts.mapInArrow(_count_pairs(known, groups), "pair long, count long")
+    found = counted.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    pairs.ravel()[found["pair"].to_numpy()] = found["count"].to_numpy()
+    return pairs
+
+
+def _join_classes(
+    texts: DataFrame, clustered: np.ndarray, groups: np.ndarray, sizes: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """The class that each of the ``wanted`` words fits best, by the classes of its neighbours.
+
+    A word's gain in a class is the log likelihood of its transitions there, less the log of the
+    class's size for each occurrence. ``sizes`` are the tokens of each class.
+    """
+    classes, k = len(sizes), len(sizes) + 2
+    moves = _pairs(texts, clustered, groups) + 0.5
+    follows = np.log(moves / moves.sum(1, keepdims=True))
+    gains = np.concatenate([follows[:, :classes] - np.log(sizes + 0.5), follows[:classes].T])
+    names = [f"c{c}" for c in range(classes)]
+    spark = texts.sparkSession
+    table = spark.createDataFrame([(n, *row) for n, row in enumerate(gains.tolist())], "place int, " + ", ".join(f"{c} double" for c in names))
+    seen = texts.mapInArrow(_count_neighbours(clustered, groups, wanted, k), "word int, place int, count long")
+    total = seen.repartition("word").join(F.broadcast(table), "place").groupBy("word")
+    total = total.agg(*[F.sum(F.col("count") * F.col(c)).alias(c) for c in names])
+    every = F.array(*names)
+    best = total.select("word", (F.array_position(every, F.array_max(every)) - 1).alias("best")).toArrow()
+    out = np.zeros(len(wanted), np.int64)
+    out[best["word"].to_numpy()] = best["best"].to_numpy()
+    return out
+
+
 def exchange(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.ndarray:
     """Class of each word: move words one by one to the class that raises the likelihood most.
 
@@ -216,23 +253,57 @@ def _with_ends(ids: np.ndarray, firsts: np.ndarray, end: int) -> np.ndarray:
     return np.concatenate(([end], np.insert(ids, firsts[1:], end)))
 
 
-def _count_pairs(clustered: np.ndarray) -> Callable:
-    n = len(clustered)
+def _count_pairs(clustered: np.ndarray, groups: np.ndarray) -> Callable:
+    n, k = len(clustered), int(groups[-1]) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((n + 2) ** 2, np.int64)
+        total = np.zeros(k**2, np.int64)
         for batch in batches:
             for _, data, bounds in blocks(batch.column("text")):
                 _, _, hashes, firsts = words(data, bounds, NOT_BLANK)
                 at, found = _places(hashes, clustered)
-                ids = _with_ends(np.where(found, at, n), firsts, n + 1)
-                total += np.bincount(ids[:-1] * (n + 2) + ids[1:], minlength=len(total))
+                ids = groups[_with_ends(np.where(found, at, n), firsts, n + 1)]
+                total += np.bincount(ids[:-1] * k + ids[1:], minlength=len(total))
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["pair", "count"])
 
     return run
 
 
+def _count_neighbours(clustered: np.ndarray, groups: np.ndarray, wanted: np.ndarray, k: int) -> Callable:
+    """How often each wanted word without a class follows each class, and comes before it.
+
+    Places from ``k`` on are the classes behind the word.
+    """
+    n = len(clustered)
+
+    def out(keys: list[np.ndarray]) -> pa.RecordBatch:
+        key, count = np.unique(np.concatenate(keys), return_counts=True)
+        word, place = np.divmod(key, 2 * k)
+        arrays = [pa.array(word.astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(count)]
+        return pa.RecordBatch.from_arrays(arrays, ["word", "place", "count"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for _, data, bounds in blocks(batch.column("text")):
+                _, _, hashes, firsts = words(data, bounds, NOT_BLANK)
+                at, found = _places(hashes, clustered)
+                ids = groups[_with_ends(np.where(found, at, n), firsts, n + 1)]
+                own, known = _places(hashes, wanted)
+                here = np.flatnonzero(known & ~found)
+                # tokens lie behind an end at the start, and behind one more for each earlier text
+                token = here + np.searchsorted(firsts[1:], here, "right") + 1
+                held += [own[here] * 2 * k + ids[token - 1], own[here] * 2 * k + k + ids[token + 1]]
+                if sum(map(len, held)) > 2 * MERGE_ROWS:
+                    yield out(held)
+                    held = []
+        if held:
+            yield out(held)
+
+    return run
+
+
 def _score(model: ClassModel) -> Callable:
     frequent, counts = model.frequent, model.frequent_counts
     clustered, classes, in_class = model.clustered, model.classes, model.in_class

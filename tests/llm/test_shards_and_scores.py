@@ -16,6 +16,7 @@ from ridgeline.llm.class_lm import exchange, fit_classes, score_texts
 from ridgeline.llm.licences import scan_licences
 from ridgeline.llm.quality import fit_quality, score_quality
 from ridgeline.llm.sharding import assign_shards
+from ridgeline.llm.text import NOT_BLANK, words
 from ridgeline.llm.urls import judge_urls
 from ridgeline.sources.tables import read_table
 
@@ -135,6 +136,23 @@ def test_base_scores_match_plain_counts_and_classes_predict_better(spark, data_d
     assert sum(r.score for r in got if r.held_out) > sum(r.base_score for r in got if r.held_out)
 
 
+def test_words_join_the_class_that_is_used_alike(spark):
+    # made-up sentences: colours stand before things, and each rare word is used like its kind
+    draw = random.Random(6)
+    colours, things = ["red", "blue", "green", "grey"], ["car", "house", "tree", "boat"]
+    texts = [" ".join(f"{draw.choice(colours)} {draw.choice(things)}" for _ in range(20)) for _ in range(60)]
+    texts += ["violet car violet tree violet boat", "red lamp blue lamp grey lamp", "once"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_classes(documents, clustered=8, classes=2)
+
+    def class_of(word):
+        hash_ = words(np.frombuffer(word.encode(), np.uint8), np.array([0, len(word)]), NOT_BLANK)[2][0]
+        return dict(zip(model.clustered.tolist(), model.classes.tolist())).get(int(hash_))
+
+    assert class_of("violet") == class_of("red") != class_of("car") == class_of("lamp")
+    assert class_of("once") is None and len(model.clustered) == 10
+
+
 def test_next_word_probabilities_sum_to_one(spark):
     corpus = spark.createDataFrame([(n, sentence(n % 7, 30)) for n in range(40)], "doc_id long, text string")
     model = fit_classes(corpus, clustered=50, classes=5)
@@ -148,8 +166,6 @@ def test_next_word_probabilities_sum_to_one(spark):
     # take away the step from the last word to the end, which depends on its class only
     def to_end(word):
         place = {h: c for h, c in zip(model.clustered.tolist(), model.classes)}
-        from ridgeline.llm.text import NOT_BLANK, words
-
         data = np.frombuffer(word.encode(), np.uint8)
         hash_ = int(words(data, np.array([0, len(data)]), NOT_BLANK)[2][0])
         return model.transitions[place.get(hash_, 5), 6]
