@@ -309,6 +309,9 @@ def _score(model: ClassModel) -> Callable:
     clustered, classes, in_class = model.clustered, model.classes, model.in_class
     transitions, other_total, texts = model.transitions, model.other_log_total, model.texts
     n = len(clustered)
+    # all words with a class are frequent, so that one search finds both
+    class_place = np.full(len(frequent) + 1, n)
+    class_place[np.searchsorted(frequent, clustered)] = np.arange(n)
     total = float(np.log10(model.tokens + 0.5 * (model.types + 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,10 +322,11 @@ def _score(model: ClassModel) -> Callable:
                 size = np.diff(firsts)
                 text = np.repeat(np.arange(len(size)), size)
                 at, known = _places(hashes, frequent)
-                place, has_class = _places(hashes, clustered)
+                place = class_place[np.where(known, at, len(frequent))]
+                has_class = place < n
                 logs = np.zeros(len(hashes))
                 logs[known] = np.log10(counts[at[known]] + 0.5)
-                ids = _with_ends(np.where(has_class, place, n), firsts, n + 1)
+                ids = _with_ends(place, firsts, n + 1)
                 step = transitions[classes[ids[:-1]], classes[ids[1:]]]
                 emitted = logs - other_total
                 emitted[has_class] = in_class[place[has_class]]
