@@ -7,20 +7,25 @@ matches are mapped back to character positions of the original text.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from ridgeline.llm.columns import unused
 from ridgeline.llm.text import ALPHANUMERIC, utf8
+from ridgeline.session import stored
 
-#: Windows of one automaton, about 100 MB; a larger benchmark takes one pass per so many.
+#: Windows of one automaton, about 100 MB. A larger benchmark takes one pass over the documents per
+#: so many; only those of one pass are ever sent to the tasks at once.
 MAX_WINDOWS = 40_000
 
 _NORMAL = bytes(c if ALPHANUMERIC[c] else 32 for c in bytes(range(256)).lower())
@@ -63,30 +68,34 @@ def find_contamination(
     words but is not listed; items without words match nothing. Repeated rows are judged
     alike.
     """
+    patterns = stored(benchmark_windows(benchmark, item, item_text, window), "benchmark-windows")
+    passes = max(math.ceil(patterns.count() / MAX_WINDOWS), 1)
+    part = F.pmod(F.xxhash64("pattern"), F.lit(passes))
     found = documents.drop(*FOUND.names)
     kept, state = [*found.schema], unused(found, "state")
-    blocks = _pattern_blocks(benchmark.select(item, item_text), window)
-    patterns = next(blocks, {})
-    while patterns is not None:
-        following = next(blocks, None)
-        added = [*FOUND] if following is None else [T.StructField(state, STATE)]
-        scan = _scan(patterns, text, state, following is None)
-        found = found.mapInArrow(scan, T.StructType(kept + added))
-        patterns = following
+    for n in range(passes):
+        block = {r.pattern: r.ids for r in patterns.where(part == n).collect()}
+        last = n == passes - 1
+        added = [*FOUND] if last else [T.StructField(state, STATE)]
+        found = found.mapInArrow(_scan(block, text, state, last), T.StructType(kept + added))
+        if not last:  # so that no task holds the automata of two passes
+            found = stored(found, "scanned-documents")
     return found
 
 
-def _pattern_blocks(items: DataFrame, window: int) -> Iterator[dict[str, list[str]]]:
-    """Window -> ids of its items, in blocks of at most ``MAX_WINDOWS`` and one item."""
-    block: dict[str, list[str]] = {}
-    for key, text in items.dropna(subset=[items.columns[1]]).toLocalIterator():
-        for pattern in windows_of(text.encode(), window):
-            block.setdefault(pattern, []).extend([] if key is None else [str(key)])
-        if len(block) >= MAX_WINDOWS:
-            yield block
-            block = {}
-    if block:
-        yield block
+def benchmark_windows(benchmark: DataFrame, item: str, text: str, window: int) -> DataFrame:
+    """Every different run of ``window`` words (``pattern``) with the ``ids`` of its items."""
+    items = benchmark.select(F.col(item).cast("string").alias("id"), F.col(text).alias("text")).dropna(subset=["text"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for id, whole in zip(batch["id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+                windows = windows_of(whole, window)
+                while some := list(islice(windows, MAX_WINDOWS)):
+                    columns = [pa.array(some, pa.string()), pa.array([id] * len(some), pa.string())]
+                    yield pa.RecordBatch.from_arrays(columns, ["pattern", "id"])
+
+    return items.mapInArrow(run, "pattern string, id string").groupBy("pattern").agg(F.collect_set("id").alias("ids"))
 
 
 def _scan(patterns: dict[str, list[str]], text: str, state: str, last: bool) -> Callable:
