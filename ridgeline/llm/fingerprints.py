@@ -16,7 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,8 +110,7 @@ def fingerprint_documents(documents: DataFrame, id: str = "doc_id", text: str =
     rows = documents.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = _cuts(rows.select("id"), parts)
-    below = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: F.col("id") < cut)) if cuts else F.lit(0)
-    rows = rows.withColumn("part", F.when(F.col("id").isNull(), len(cuts)).otherwise(below))
+    rows = rows.withColumn("part", F.when(F.col("id").isNull(), len(cuts)).otherwise(_number_above("id", cuts)))
     # the first document of a part also goes, as a guest, to the part before it
     tops = rows.groupBy("part").agg(F.max("id").alias("top")).collect()
     tops = sorted((r.part, r.top) for r in tops)
@@ -126,7 +125,7 @@ def fingerprint_documents(documents: DataFrame, id: str = "doc_id", text: str =
         rows.join(F.broadcast(visits), is_top, "left")
         .select("id", "text", F.explode(F.when(F.col("here").isNull(), F.array(own)).otherwise(F.array(own, visit))).alias("at"))
         .select("id", "text", "at.part", "at.guest")
-        .repartition(parts, "part")
+        .repartitionById(parts, "part")
         .sortWithinPartitions("part", "guest", F.desc_nulls_last("id"), "text")
     )
     schema = T.StructType(
@@ -152,6 +151,20 @@ def _cuts(ids: DataFrame, parts: int) -> list:
     return sorted(set(found), reverse=True)
 
 
+def _number_above(id: str, cuts: list) -> Column:
+    """How many of the ``cuts``, which descend, are above ``id``, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    bounds = F.array(*map(F.lit, cuts))
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
+
+    def search(found: Column, step: Column) -> Column:
+        # beyond the last bound there is null, which is not above
+        return F.when(F.get(bounds, found + step - 1) > F.col(id), found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), search)
+
+
 def _follow(names: list[str]) -> Callable:
     """Walk through sorted parts, each document together with the one after it."""
 

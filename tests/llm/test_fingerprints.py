@@ -6,7 +6,7 @@ import hashlib
 
 from made_up import sentence
 from ridgeline.llm import queries
-from ridgeline.llm.fingerprints import Fingerprint, fingerprint_documents
+from ridgeline.llm.fingerprints import Fingerprint, _number_above, fingerprint_documents
 
 PARTS = [sentence(n, 20).encode() for n in range(5)]
 
@@ -48,3 +48,11 @@ def test_one_word_repeated_very_often_stays_like_its_edit(spark):
     rows = fingerprint_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     near = {r.doc_id: (r.near_edited, r.near_next) for r in rows}
     assert min(near[3]) > 0.99 and near[2][0] > 0.99
+
+
+def test_search_among_bounds_counts_those_above(spark):
+    ids = spark.range(-2, 25)
+    for n in (0, 1, 2, 7, 8, 20):
+        cuts = list(range(n, 0, -1))
+        found = ids.select("id", _number_above("id", cuts).alias("above")).collect()
+        assert all(r.above == sum(cut > r.id for cut in cuts) for r in found)
