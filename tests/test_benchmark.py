@@ -12,7 +12,7 @@ from ridgeline.operators.runs import STAGES, validate_run_files
 from ridgeline.plans.benchmark import BenchmarkInput, same_days, trips_campaign, trips_etl_staged
 from ridgeline.plans.trips import raw_trips, read_daily, trips_etl
 from ridgeline.sources.files import json_scan_recursive
-from ridgeline.sources.processes import peak_memory
+from ridgeline.sources.processes import _held, peak_memory
 
 
 def test_staged_run_equals_the_one_pass_job(spark, data_dir, workdir):
@@ -54,8 +54,12 @@ def test_changed_and_missing_days_do_not_agree(spark, data_dir, workdir):
 
 
 def test_peak_memory_sees_what_a_process_held_for_a_while(spark):
+    def own():
+        return {pid: held for _, pid, held in _held(os.getpid(), False)}[os.getpid()]
+
     peak_memory(spark, restart=True)
-    before = peak_memory(spark)
+    before = own()
     held = np.ones(1 << 26)  # 512 MB, given back at once
     del held
-    assert peak_memory(spark) > before + (400 << 20)
+    assert own() > before + (400 << 20)
+    assert peak_memory(spark) > own()
