@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from frames import rows
 from ridgeline.plans import trips as plan
 from ridgeline.sinks.files import write_csv_split, write_runs_json
+from ridgeline.sinks.lines import write_lines
 from ridgeline.sources import files
 
 
@@ -107,6 +108,25 @@ def test_run_json_store_appends_and_keeps_nulls(spark, workdir):
     assert '"latency_total_s":null' in text
 
 
+def test_run_json_store_has_one_plain_file_per_run_and_any_id(spark, workdir):
+    ids = ["r1", "a/b:c=%41", "é ß", "", None]
+    df = spark.createDataFrame([(i, 1.0) for i in ids], "run_id string, latency_total_s double")
+    write_runs_json(df, f"{workdir}/store")
+    names = [n for _, _, ns in os.walk(f"{workdir}/store") for n in ns]
+    assert len(names) <= len(ids) and all(n.startswith("part-") and n.endswith(".json") for n in names)
+    back = spark.read.schema("run_id string, latency_total_s double, run_folder string").json(f"{workdir}/store")
+    found = {(r.run_id, r.run_folder) for r in back.collect()}
+    assert found == {(i, i or None) for i in ids}
+
+
+def test_lines_go_to_the_files_they_name(spark, workdir):
+    rows = [("a/1.txt", "x"), ("b.txt", "y"), ("a/1.txt", "x"), ("b.txt", None)]
+    write_lines(spark.createDataFrame(rows, "path string, line string"), f"{workdir}/out", "top")
+    assert sorted(os.listdir(f"{workdir}/out")) == ["a", "b.txt"]
+    assert open(f"{workdir}/out/a/1.txt").read() == "top\nx\nx\n"
+    assert sorted(open(f"{workdir}/out/b.txt").read().split("\n")) == ["", "", "top", "y"]
+
+
 def test_csv_split_writes_header_only_file_for_empty_group(spark, workdir):
     df = spark.createDataFrame([("1gb", 1.0)], "dataset_group string, v double")
     paths = write_csv_split(df, workdir, "dataset_group", ["1gb", "10gb"])
