@@ -26,15 +26,23 @@ from ridgeline.sinks.versions import current_version, publish
 # Spark passes over folders whose name starts with an underscore when it lists the batches.
 SNAPSHOTS = "_snapshots"
 
+# Upper bound on the files of one batch.
+WRITE_TASKS = 256
+
 
 class ChangelogWriter:
-    """``foreachBatch`` callback that writes each batch to ``<path>/batch_id=<n>``."""
+    """``foreachBatch`` callback that writes each batch to ``<path>/batch_id=<n>``.
+
+    A batch has a partition per partition of the running state, most with few rows; they are
+    gathered into one file per core at most, since every file costs time here and in each later read.
+    """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        tasks = min(batch.sparkSession.sparkContext.defaultParallelism, WRITE_TASKS)
+        batch.repartition(tasks).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
 def _latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:

@@ -25,3 +25,11 @@ def test_compaction_keeps_the_latest_rows_and_later_batches_update_them(spark, w
     write(spark.createDataFrame([("b", 0), ("c", 5)], SCHEMA), 2)
     assert current() == [("a", 2), ("b", 0), ("c", 5)]
     assert stored(compact(spark, out, SCHEMA, ["k"])) == current()
+
+
+def test_a_batch_of_many_small_partitions_is_stored_in_few_files(spark, workdir):
+    batch = spark.range(100).selectExpr("string(id) as k", "int(id) as v").repartition(60)
+    ChangelogWriter(f"{workdir}/changes")(batch, 0)
+    files = spark.read.parquet(f"{workdir}/changes").inputFiles()
+    assert len(files) <= spark.sparkContext.defaultParallelism
+    assert read_latest(spark, f"{workdir}/changes", SCHEMA, ["k"]).count() == 100
