@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,12 @@ def test_stage_views_expose_each_stage_to_sql(spark):
         "SELECT (SELECT count(*) FROM t_raw) AS r, (SELECT count(*) FROM t_clean) AS c, (SELECT count(*) FROM t_daily) AS d"
     ).first()
     assert (counts["r"], counts["c"], counts["d"]) == (9, 5, 3)
+
+
+def test_only_rows_that_repeat_are_compared_whole(spark, workdir):
+    columns = [*TRIP_RAW_COLUMNS, "source_file"]
+    rows = [("1",) * 9, ("1",) * 9, ("2",) * 9, (None, "1", *"abcdef", "x"), (None, "1", *"abcdef", "x"), ("1", None, *"abcdef", "x")]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)).write.parquet(f"{workdir}/trips.parquet")
+    found = plan.trips_duplicate_rows(spark, workdir)
+    assert Counter(tuple(r) for r in found.collect()) == {("1",) * 9 + (2,): 1, (None, "1", *"abcdef", "x", 2): 1}
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
