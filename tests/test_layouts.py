@@ -62,3 +62,12 @@ def test_every_name_in_a_folder_is_listed(spark, workdir):
     found = files.json_scan_recursive(spark, workdir).collect()
     assert sorted(r.path for r in found) == [".c.json", "_b.json", "_deep/.er/d e%20.json", "a.json"]
     assert all(r.content == r.path and r.modified_at for r in found)
+
+
+def test_many_small_files_are_read_by_several_tasks(spark, workdir):
+    for n in range(5000):
+        with open(f"{workdir}/{n}.json", "w") as file:
+            file.write(str(n))
+    found = files.json_scan_recursive(spark, workdir)
+    assert found.rdd.getNumPartitions() > 2
+    assert sorted(int(r.content) for r in found.select("content").collect()) == list(range(5000))
