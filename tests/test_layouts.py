@@ -71,3 +71,12 @@ def test_many_small_files_are_read_by_several_tasks(spark, workdir):
     found = files.json_scan_recursive(spark, workdir)
     assert found.rdd.getNumPartitions() > 2
     assert sorted(int(r.content) for r in found.select("content").collect()) == list(range(5000))
+
+
+def test_files_of_all_layouts_are_scanned_once(spark, workdir):
+    for n in range(40):
+        write(workdir, **{f"one{n}": f"a,b\n{n},x\n", f"two{n}": f"b,c,a\nx,,{n}\ny\n"})
+    got = csv_scan_layouts(spark, workdir, {"a": [], "b": []}, root=workdir)
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
+    want = [(str(n), "x") for n in range(40)] * 2 + [(None, "y")] * 40
+    assert sorted(((r.a, r.b) for r in got.collect()), key=str) == sorted(want, key=str)
