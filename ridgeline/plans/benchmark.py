@@ -63,8 +63,9 @@ def trips_etl_staged(read: Callable[[], DataFrame], out: str) -> dict[str, float
             raw = keep(read().select("tpep_pickup_datetime", "trip_distance", "total_amount"))
             found["raw_rows"] = raw.count()
         with timed("clean"):
-            trips = raw.select(*[typed[c].alias(c) for c in ("pickup_ts", "trip_distance", "total_amount")])
-            clean = keep(trips.where(trips_keep(F.col("pickup_ts"), F.col("total_amount"))))
+            # kept before the filter: Spark would parse each field once to filter and once more to return it
+            trips = keep(raw.select(*[typed[c].alias(c) for c in ("pickup_ts", "trip_distance", "total_amount")]))
+            clean = trips.where(trips_keep(F.col("pickup_ts"), F.col("total_amount")))
             found["clean_rows"] = clean.count()
         with timed("agg"):
             daily = keep(trips_daily(clean).select(*DAILY_COLUMNS))

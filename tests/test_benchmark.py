@@ -8,6 +8,7 @@ import numpy as np
 from frames import rows
 from pyspark.sql import functions as F
 
+from ridgeline.functions.parse import DATETIME_PATTERN
 from ridgeline.operators.runs import STAGES, validate_run_files
 from ridgeline.plans.benchmark import BenchmarkInput, same_days, trips_campaign, trips_etl_staged
 from ridgeline.plans.trips import raw_trips, read_daily, trips_etl
@@ -25,6 +26,19 @@ def test_staged_run_equals_the_one_pass_job(spark, data_dir, workdir):
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_staged_run_parses_each_pick_up_time_once(spark, data_dir, workdir, monkeypatch):
+    frame, plans = type(spark.range(1)), []
+    persist = frame.persist
+
+    def seen(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return persist(rows)
+
+    monkeypatch.setattr(frame, "persist", seen)
+    trips_etl_staged(lambda: raw_trips(spark, f"{data_dir}/sf0.001"), workdir)
+    assert [text.count(DATETIME_PATTERN) for text in plans[:2]] == [0, 1]
+
+
 def test_campaign_records_every_run(spark, data_dir, workdir):
     raw = raw_trips(spark, f"{data_dir}/sf0.001")
     inputs = {

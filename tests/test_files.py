@@ -213,3 +213,21 @@ def test_header_not_matching_the_declared_columns_fails(spark, workdir):
         files.csv_scan_multi(spark, f"{workdir}/h", columns=["a", "b"]).collect()
     ok = files.csv_scan_multi(spark, f"{workdir}/h/a.csv", columns=["a", "b"])
     assert rows(ok) == [("1", "2")]
+
+
+def test_scan_leaves_the_file_names_in_the_jvm(spark, workdir, monkeypatch):
+    """Fetching the names one by one takes longer than listing the files."""
+    trip_tree(workdir)
+    monkeypatch.setattr(type(spark.range(1)), "inputFiles", lambda self: pytest.fail("names were fetched"))
+    assert plan.read_trip_files(spark, workdir, workdir, recursive=True).count() == 4
+    os.makedirs(f"{workdir}/none")
+    with pytest.raises(FileNotFoundError):
+        plan.read_trip_files(spark, f"{workdir}/none")
+
+
+def test_trip_line_longer_than_the_parsers_buffer_is_read_whole(spark, workdir):
+    vendor = "v" * (plan.LINE_BUFFER - 3) + '",",' + "w" * plan.LINE_BUFFER
+    quoted = vendor.replace('"', '""')
+    write(f"{workdir}/l/a.csv", HEADER + f'"{quoted}",,,,1.5,1,2,10.0\n2,,,,,,,7\n')
+    got = plan.read_trip_files(spark, f"{workdir}/l")
+    assert {(r.VendorID, r.total_amount) for r in got.collect()} == {(vendor, "10.0"), ("2", "7")}
